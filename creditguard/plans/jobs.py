@@ -133,13 +133,9 @@ def invoice_export_errors(spark: SparkSession, folder: str, output: str | None =
     """Invalid export lines with the failing field, written to a quarantine table."""
     s = _settings(spark, settings)
     target = output or work_folder(spark, "invoice-export-errors")
-    sinks.write_quarantine(clean.invoice_export_errors(tables.export_lines(spark, folder)), target, s.run_id())
-    return _read_run(spark, target, s.run_id())
-
-
-def _read_run(spark: SparkSession, table_path: str, run_id: str) -> DataFrame:
-    df = spark.read.parquet(table_path)
-    return df.where(F.col(sinks.RUN_COLUMN) == run_id).drop(sinks.RUN_COLUMN)
+    errors = clean.invoice_export_errors(tables.export_lines(spark, folder))
+    sinks.write_quarantine(errors, target, s.run_id())
+    return sinks.read_runs(spark, target, errors.schema, s.run_id())
 
 
 def export_file_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,8 +164,9 @@ def credit_limit_errors(spark: SparkSession, folder: str, output: str | None = N
     """Limit lines that cannot be typed, written to a quarantine table."""
     s = _settings(spark, settings)
     target = output or work_folder(spark, "credit-limit-errors")
-    sinks.write_quarantine(clean.credit_limit_errors(tables.limit_lines(spark, folder)), target, s.run_id())
-    return _read_run(spark, target, s.run_id())
+    errors = clean.credit_limit_errors(tables.limit_lines(spark, folder))
+    sinks.write_quarantine(errors, target, s.run_id())
+    return sinks.read_runs(spark, target, errors.schema, s.run_id())
 
 
 def latest_limits_from_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +200,7 @@ def credit_report_from_exports(spark: SparkSession, folder: str, output: str | N
         sinks.append_report(rows, f"{out}/report", run_id)
     finally:
         parsed.unpersist()
-    return _read_run(spark, f"{out}/report", run_id)
+    return sinks.read_report_table(spark, f"{out}/report", run_id)
 
 
 def credit_report_per_export(spark: SparkSession, folder: str, output: str | None = None,
@@ -233,8 +230,7 @@ def credit_report_per_export(spark: SparkSession, folder: str, output: str | Non
         sinks.append_runs(detail, f"{out}/report", _export_run(), columns)
     finally:
         parsed.unpersist()
-    table = spark.read.parquet(f"{out}/report")
-    return table.select(*columns)
+    return sinks.read_runs(spark, f"{out}/report", detail.select(*columns).schema)
 
 
 def _export_run():
@@ -250,9 +246,10 @@ def write_report(spark: SparkSession, folder: str, output: str | None = None,
     """
     s = _settings(spark, settings)
     target = output or work_folder(spark, "report-history")
-    existing = tables.report_log(spark, folder)
-    run_key = F.date_format(F.col("Import_Date"), "yyyyMMdd'T'HHmmssSSSSSS")
-    sinks.append_runs(existing, target, run_key, report.REPORT_COLUMNS)
+    if not sinks.table_exists(spark, target):
+        existing = tables.report_log(spark, folder)
+        run_key = F.date_format(F.col("Import_Date"), "yyyyMMdd'T'HHmmssSSSSSS")
+        sinks.append_runs(existing, target, run_key, report.REPORT_COLUMNS)
     sinks.append_report(_report(spark, folder, s), target, s.run_id())
     return sinks.read_report_table(spark, target)
 
