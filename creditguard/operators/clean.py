@@ -78,11 +78,29 @@ def parse_invoice_lines(lines: DataFrame, layout: InvoiceLayout = InvoiceLayout(
     return typed.withColumn("valid", valid)
 
 
+INVOICE_COLUMNS = ["line_id", "export_id", "customer_id", "customer_name", "invoice_date", "due_date", "amount"]
+
+
+def rows_where(flag: Column, row: Column) -> Column:
+    """A generator argument: ``[row]`` when ``flag`` holds, else no row.
+
+    Used with ``inline`` instead of ``where`` to split parsed lines: a filter would
+    be pushed below the parsing projection and evaluate every regular expression
+    and cast twice (once to filter, once to project); a generator keeps the parse
+    in one projection that is computed once per line.
+    """
+    return F.when(flag, F.array(row)).otherwise(F.array())
+
+
+def valid_invoices(parsed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The typed rows of the valid lines among lines parsed by ``parse_invoice_lines``."""
+    columns = columns or INVOICE_COLUMNS
+    return parsed.select(F.inline(rows_where(F.col("valid"), F.struct(*[F.col(c) for c in columns]))))
+
+
 def clean_invoices(lines: DataFrame, layout: InvoiceLayout = InvoiceLayout()) -> DataFrame:
     """Typed invoices from the valid data lines; repeated lines each give a row."""
-    parsed = parse_invoice_lines(lines, layout, keep=("line_id", "export_id"))
-    return parsed.where("valid").select(
-        "line_id", "export_id", "customer_id", "customer_name", "invoice_date", "due_date", "amount")
+    return valid_invoices(parse_invoice_lines(lines, layout, keep=("line_id", "export_id")))
 
 
 def error_entries() -> Column:
@@ -105,7 +123,8 @@ def invoice_export_errors(lines: DataFrame, layout: InvoiceLayout = InvoiceLayou
 
 def errors_of_parsed(parsed: DataFrame) -> DataFrame:
     """The error rows of lines already parsed by ``parse_invoice_lines``."""
-    return parsed.where(~F.col("valid")).select("line_id", "export_id", "line_no", F.inline(error_entries()))
+    entries = F.when(F.col("valid"), F.array()).otherwise(error_entries())
+    return parsed.select("line_id", "export_id", "line_no", F.inline(entries))
 
 
 # --- credit-limit files -----------------------------------------------------------------
@@ -138,18 +157,20 @@ def _typed_limit_lines(limit_lines: DataFrame) -> DataFrame:
     )
 
 
+def _limit_valid() -> Column:
+    return F.col("customer_id").isNotNull() & F.col("credit_limit").isNotNull()
+
+
 def clean_credit_limits(limit_lines: DataFrame) -> DataFrame:
     """Typed limit lines: debtor number without its ``C``, limit in whole units."""
-    typed = _typed_limit_lines(limit_lines)
-    return (typed.where(F.col("customer_id").isNotNull() & F.col("credit_limit").isNotNull())
-            .select("line_no", "customer_id", "credit_limit"))
+    row = F.struct(F.col("line_no"), F.col("customer_id"), F.col("credit_limit"))
+    return _typed_limit_lines(limit_lines).select(F.inline(rows_where(_limit_valid(), row)))
 
 
 def credit_limit_errors(limit_lines: DataFrame) -> DataFrame:
     """Non-header, non-blank limit lines that cannot be typed, with the raw line."""
-    typed = _typed_limit_lines(limit_lines)
-    return (typed.where(F.col("customer_id").isNull() | F.col("credit_limit").isNull())
-            .select("line_no", "file_name", "line"))
+    row = F.struct(F.col("line_no"), F.col("file_name"), F.col("line"))
+    return _typed_limit_lines(limit_lines).select(F.inline(rows_where(~_limit_valid(), row)))
 
 
 def latest_limits_from_file(limit_lines: DataFrame) -> DataFrame:

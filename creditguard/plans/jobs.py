@@ -195,7 +195,7 @@ def credit_report_from_exports(spark: SparkSession, folder: str, output: str | N
         sinks.write_quarantine(errors, f"{out}/invoice_errors", run_id)
         limit_lines = tables.limit_lines(spark, folder)
         sinks.write_quarantine(clean.credit_limit_errors(limit_lines), f"{out}/limit_errors", run_id)
-        invoices = parsed.where("valid").select("customer_id", "due_date", "amount")
+        invoices = clean.valid_invoices(parsed, ["customer_id", "due_date", "amount"])
         rows = report.credit_report(invoices, clean.clean_credit_limits(limit_lines), s)
         sinks.append_report(rows, f"{out}/report", run_id)
     finally:
@@ -221,7 +221,7 @@ def credit_report_per_export(spark: SparkSession, folder: str, output: str | Non
         sinks.append_runs(errors, f"{out}/invoice_errors", _export_run(), errors.columns)
         limit_lines = tables.limit_lines(spark, folder)
         sinks.write_quarantine(clean.credit_limit_errors(limit_lines), f"{out}/limit_errors", "limits")
-        invoices = parsed.where("valid").select("export_id", "customer_id", "due_date", "amount").join(files, "export_id")
+        invoices = clean.valid_invoices(parsed, ["export_id", "customer_id", "due_date", "amount"]).join(files, "export_id")
         detail = report.credit_report_detail(
             invoices, clean.clean_credit_limits(limit_lines), s,
             keys=["export_id", "exported_at", "customer_id"],

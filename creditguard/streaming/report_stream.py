@@ -142,7 +142,7 @@ def current_limits(spark: SparkSession, output: str) -> DataFrame:
 
 # --- export lines -------------------------------------------------------------------------------
 
-INVOICE_COLUMNS = ["line_id", "export_id", "customer_id", "customer_name", "invoice_date", "due_date", "amount"]
+INVOICE_COLUMNS = clean.INVOICE_COLUMNS
 
 
 def start_export_ingest_stream(lines: DataFrame, output: str, checkpoint: str,
@@ -155,7 +155,7 @@ def start_export_ingest_stream(lines: DataFrame, output: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = clean.parse_invoice_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _write_batch(parsed.where("valid").select(*INVOICE_COLUMNS), f"{output}/invoices", batch_id)
+            _write_batch(clean.valid_invoices(parsed), f"{output}/invoices", batch_id)
             _write_batch(clean.errors_of_parsed(parsed), f"{output}/quarantine", batch_id)
         finally:
             parsed.unpersist()
