@@ -28,7 +28,9 @@ def stream_blocked_alerts(spark: SparkSession, folder: str, output: str | None =
                           settings: RunSettings | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts raised whenever a debtor's Blocked flag flips while open items stream in."""
     out = _run_report_stream(spark, folder, output, settings, max_files_per_trigger)
-    return rs.blocked_alerts(spark, out)
+    alerts = f"{out}/alerts"
+    rs.start_blocked_alerts_stream(spark, out, alerts, f"{out}/_checkpoint_alerts").awaitTermination()
+    return rs.blocked_alerts(spark, alerts)
 
 
 def _run_report_stream(spark, folder, output, settings, max_files_per_trigger) -> str:

@@ -16,19 +16,25 @@ Design, shared by the three streams:
   folder with overwrite. A batch that is re-run after a failure therefore
   replaces its earlier attempt: each row is written exactly once.
 * The current table is the newest row per key across the batch folders.
+* Alerts on Blocked flips are a second streaming query that reads the report's
+  rows log as its source, so each stage keeps its own checkpoint.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from creditguard.config import RunSettings
 from creditguard.operators import clean, measures
 from creditguard.operators.limits import latest_credit_limit
 from creditguard.operators.report import REPORT_COLUMNS, report_from_sums
+from creditguard.sinks import tables as sinks
 from creditguard.sources.tables import CREDIT_LIMITS, EXPORT_LINES, OPEN_ITEMS, SCHEMAS
 
 BATCH_COLUMN = "batch_id"
@@ -72,51 +78,80 @@ def start_credit_report_stream(items: DataFrame, limits: DataFrame, settings: Ru
 
     ``limits`` (credit-limit assignments) is read whole at every batch, so a new
     assignment applies from the next batch on. Each batch writes the changed
-    debtors' report rows to ``output/rows`` and, for debtors whose Blocked flag
-    flipped compared with their previous row, an alert to ``output/alerts``.
+    debtors' report rows to ``output/rows``.
     """
     sums = items.groupBy("customer_id").agg(*measures.measure_aggregates(settings.today_column()))
-    rows_path, alerts_path = f"{output}/rows", f"{output}/alerts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = latest_credit_limit(limits).select("customer_id", F.col("credit_limit").alias("latest_limit"))
-        rows = report_from_sums(batch, latest, settings).select(*REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _write_batch(rows, rows_path, batch_id)
-            _write_batch(_flips(batch.sparkSession, rows, rows_path, batch_id), alerts_path, batch_id)
-        finally:
-            rows.unpersist()
+        _write_batch(report_from_sums(batch, latest, settings).select(*REPORT_COLUMNS), f"{output}/rows", batch_id)
 
     return _start(sums, "update", handle, checkpoint, available_now)
 
 
-def _flips(spark: SparkSession, rows: DataFrame, rows_path: str, batch_id: int) -> DataFrame:
-    """Changed debtors whose Blocked flag differs from their previous row (a debtor
-    seen for the first time counts as previously not blocked)."""
-    current = rows.select("KdNr", F.col("Blocked").alias("blocked"), F.col("Import_Date"))
-    if batch_id > 0:
-        earlier = spark.read.parquet(rows_path).where(F.col(BATCH_COLUMN) < batch_id)
-        previous = (earlier.join(current.select("KdNr"), "KdNr", "left_semi")
-                    .groupBy("KdNr").agg(F.max_by("Blocked", BATCH_COLUMN).alias("previous_blocked")))
-        joined = current.join(previous, "KdNr", "left")
-    else:
-        joined = current.withColumn("previous_blocked", F.lit(None).cast("int"))
-    flipped = F.coalesce(F.col("previous_blocked"), F.lit(0)) != F.col("blocked")
-    return joined.where(flipped).select(
-        "KdNr", "previous_blocked", F.col("blocked").alias("current_blocked"),
-        F.when(F.col("blocked") == 1, F.lit("blocked")).otherwise(F.lit("released")).alias("alert"),
-        F.lit(batch_id).cast("bigint").alias("detected_in_batch"),
-    )
-
-
 def current_report(spark: SparkSession, output: str) -> DataFrame:
     """The current report: the newest row per debtor."""
     return latest_per_key(spark, f"{output}/rows", ["KdNr"], REPORT_COLUMNS)
 
 
+# --- alerts on Blocked flips ------------------------------------------------------------------
+
+ALERT_SCHEMA = StructType([
+    StructField("KdNr", LongType()),
+    StructField("previous_blocked", IntegerType()),
+    StructField("current_blocked", IntegerType()),
+    StructField("alert", StringType()),
+    StructField("Import_Date", TimestampNTZType()),
+    StructField("report_batch", LongType()),
+])
+_FLAG_STATE = StructType([StructField("blocked", IntegerType()), StructField("batch", LongType())])
+
+
+def _track_flips(key, frames, state: GroupState):
+    """Per debtor: compare each new report row (in batch order) with the last
+    Blocked flag seen and emit an alert when it flips. A debtor seen for the first
+    time counts as previously not blocked; rows of batches already seen (a
+    re-written batch) are skipped."""
+    blocked, seen = state.get if state.exists else (0, -1)
+    rows = pd.concat(list(frames), ignore_index=True).sort_values(BATCH_COLUMN)
+    alerts = []
+    for row in rows.itertuples(index=False):
+        batch = int(getattr(row, BATCH_COLUMN))
+        if batch <= seen:
+            continue
+        if int(row.Blocked) != blocked:
+            alerts.append((int(row.KdNr), blocked, int(row.Blocked), "blocked" if row.Blocked == 1 else "released",
+                           row.Import_Date, batch))
+        blocked, seen = int(row.Blocked), batch
+    state.update((blocked, seen))
+    yield pd.DataFrame(alerts, columns=[f.name for f in ALERT_SCHEMA.fields])
+
+
+def start_blocked_alerts_stream(spark: SparkSession, report_output: str, output: str, checkpoint: str,
+                                available_now: bool = True) -> StreamingQuery:
+    """Raise an alert whenever a debtor's Blocked flag flips in the report rows that
+    ``start_credit_report_stream`` writes to ``report_output``.
+
+    The rows log is read as a file stream; the last flag per debtor lives in the
+    state store. A debtor's group holds at most one row per report batch, so no
+    group ever grows with the number of open items.
+    """
+    rows_schema = StructType([*sinks.REPORT_SCHEMA.fields, StructField(BATCH_COLUMN, LongType())])
+    rows = (spark.readStream.schema(rows_schema).option("ignoreMissingFiles", "true")
+            .parquet(f"{report_output}/rows"))
+    alerts = rows.groupBy("KdNr").applyInPandasWithState(
+        _track_flips, ALERT_SCHEMA, _FLAG_STATE, "append", GroupStateTimeout.NoTimeout)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, output, batch_id)
+
+    return _start(alerts, "append", handle, checkpoint, available_now)
+
+
 def blocked_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """Every Blocked flip detected so far, in batch order."""
-    return spark.read.parquet(f"{output}/alerts").drop(BATCH_COLUMN)
+    """Every Blocked flip detected so far."""
+    schema = StructType([*ALERT_SCHEMA.fields, StructField(BATCH_COLUMN, LongType())])
+    return spark.read.schema(schema).parquet(output).drop(BATCH_COLUMN)
 
 
 # --- credit limits ------------------------------------------------------------------------------

@@ -48,14 +48,23 @@ def test_report_stream_survives_restart_and_batch_cuts(spark, sf001, scratch):
     out = f"{scratch}/out"
     _move_files(spark, parts[:2], folder, tables.OPEN_ITEMS)
     spark.read.parquet(f"{sf001}/credit_limits.parquet").write.parquet(f"{folder}/credit_limits.parquet")
-    stream_jobs.stream_credit_report(spark, folder, output=out, max_files_per_trigger=1)
+    stream_jobs.stream_blocked_alerts(spark, folder, output=out, max_files_per_trigger=1)
     _move_files(spark, parts[2:], folder, tables.OPEN_ITEMS)
     current = stream_jobs.stream_credit_report(spark, folder, output=out, max_files_per_trigger=1)
     batch = report.credit_report(tables.open_items(spark, sf001), tables.credit_limits(spark, sf001), RunSettings())
     _same(current, batch)
-    alerts = rs.blocked_alerts(spark, out)
+    alerts = stream_jobs.stream_blocked_alerts(spark, folder, output=out, max_files_per_trigger=1)
+    # The alerts are exactly the flips of Blocked along each debtor's rows, in batch order.
+    rows = spark.read.parquet(f"{out}/rows")
+    by_debtor = Window.partitionBy("KdNr").orderBy("batch_id")
+    flips = (rows.select("KdNr", "Blocked", "batch_id",
+                         F.coalesce(F.lag("Blocked").over(by_debtor), F.lit(0)).alias("previous"))
+             .where(F.col("Blocked") != F.col("previous"))
+             .select("KdNr", F.col("previous").alias("previous_blocked"), F.col("Blocked").alias("current_blocked"),
+                     F.col("batch_id").cast("bigint").alias("report_batch")))
+    _same(alerts.select("KdNr", "previous_blocked", "current_blocked", "report_batch"), flips)
     # Every currently blocked debtor was announced, and its last alert says so.
-    last = (alerts.groupBy("KdNr").agg(F.max_by("current_blocked", "detected_in_batch").alias("b")))
+    last = alerts.groupBy("KdNr").agg(F.max_by("current_blocked", "report_batch").alias("b"))
     blocked = batch.where("Blocked = 1").select("KdNr")
     assert blocked.join(last.where("b = 1"), "KdNr", "left_anti").count() == 0
 
