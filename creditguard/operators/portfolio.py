@@ -96,27 +96,63 @@ class PolicyGrid:
                 for d in self.max_overdue_days]
 
 
+def _level(value, thresholds: tuple) -> "F.Column":
+    """How many of the ascending ``thresholds`` ``value`` strictly exceeds (0 for NULL)."""
+    return sum((F.when(value > F.lit(t), 1).otherwise(0) for t in thresholds), F.lit(0))
+
+
 def blocked_counts_by_policy(report_rows: DataFrame, grid: PolicyGrid = PolicyGrid()) -> DataFrame:
     """How many debtors each combination of thresholds would block.
 
-    One pass over the report rows: a conditional count per grid point in a single
-    aggregation, then the one result row is unpivoted into a row per grid point.
+    One pass over the report rows and one global aggregation (partial per task, so
+    nothing is gathered but one row per task). Each row is first reduced to three
+    small levels -- how many of the grid's exhaustion, share and day thresholds it
+    exceeds; a row exceeds threshold i exactly when its level is above i, so each
+    grid point is a cheap integer condition. The single result row is unpivoted
+    into one row per grid point.
     """
-    policies = grid.policies()
-    exhaustion, days, share = F.col("Credit_Limit_Exhaustion"), F.col("Oldest_Invoice"), F.col("Due_In_Percent_Of_Total")
-    counts = report_rows.agg(
+    ex_t, share_t, days_t = (tuple(sorted(v)) for v in (grid.max_exhaustion, grid.max_due_share, grid.max_overdue_days))
+    levels = report_rows.select(
+        _level(F.col("Credit_Limit_Exhaustion"), ex_t).alias("ex"),
+        _level(F.col("Due_In_Percent_Of_Total"), share_t).alias("share"),
+        _level(F.col("Oldest_Invoice"), days_t).alias("days"),
+    )
+    points = [(i, j, k) for i in range(len(ex_t)) for j in range(len(share_t)) for k in range(len(days_t))]
+    ex, share, days = F.col("ex"), F.col("share"), F.col("days")
+    counts = levels.agg(
         F.count("*").alias("customers"),
-        *[F.count_if(rules.blocked_flag(exhaustion, days, share, p) == 1).alias(f"blocked_{i}")
-          for i, p in enumerate(policies)])
+        *[F.count_if((ex > i) | ((days > k) & (share > j))).alias(f"blocked_{i}_{j}_{k}") for i, j, k in points])
     entries = F.array(*[
-        F.struct(F.lit(float(p.max_exhaustion)).alias("max_exhaustion"),
-                 F.lit(float(p.max_due_share)).alias("max_due_share"),
-                 F.lit(int(p.max_overdue_days)).alias("max_overdue_days"),
-                 F.col(f"blocked_{i}").alias("blocked"))
-        for i, p in enumerate(policies)])
+        F.struct(F.lit(float(ex_t[i])).alias("max_exhaustion"),
+                 F.lit(float(share_t[j])).alias("max_due_share"),
+                 F.lit(int(days_t[k])).alias("max_overdue_days"),
+                 F.col(f"blocked_{i}_{j}_{k}").alias("blocked"))
+        for i, j, k in points])
     return counts.select(F.inline(entries), "customers")
 
 
+def receivables_aging(items: DataFrame, today: date) -> DataFrame:
+    """Open balance per debtor in ageing buckets by days past due as of ``today``:
+    not yet due, 1-30, 31-60, 61-90 and over 90 days. Credit notes sit in the bucket
+    of their own due date, so the buckets add up to the open balance."""
+    t = F.lit(today.isoformat()).cast("date")
+    age = F.datediff(t, F.col("due_date"))
+    amount = F.col("amount")
+    zero = F.lit(0).cast(rules.MONEY)
+
+    def bucket(condition):
+        return F.sum(F.when(condition, amount).otherwise(zero))
+
+    return items.groupBy("customer_id").agg(
+        bucket(age <= 0).alias("not_due"),
+        bucket((age >= 1) & (age <= 30)).alias("days_1_30"),
+        bucket((age >= 31) & (age <= 60)).alias("days_31_60"),
+        bucket((age >= 61) & (age <= 90)).alias("days_61_90"),
+        bucket(age > 90).alias("over_90"),
+        F.sum(amount).alias("total_open"),
+    )
+
+
 @F.pandas_udf(StringType())
 def normalise_name(names: pd.Series) -> pd.Series:
     """Trim, collapse inner white space to one space and apply full Unicode case

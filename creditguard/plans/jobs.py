@@ -337,6 +337,11 @@ def blocked_counts_by_policy(spark: SparkSession, folder: str, settings: RunSett
     return portfolio.blocked_counts_by_policy(_report(spark, folder, _settings(spark, settings)))
 
 
+def receivables_aging(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
+    """Open balance per debtor in ageing buckets of days past due."""
+    return portfolio.receivables_aging(tables.open_items(spark, folder), _settings(spark, settings).today)
+
+
 def customer_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Debtor numbers used under more than one name."""
     return portfolio.customer_name_conflicts(tables.open_items(spark, folder))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 import compare
 import pytest
 
@@ -16,3 +19,12 @@ def _job(name):
 @pytest.mark.parametrize("name", sql_checks.query_names())
 def test_matches_reference_sql(spark, sf001, name):
     compare.assert_same(_job(name)(spark, sf001), sf001, sql_checks.sql(name))
+
+
+@pytest.mark.parametrize("name", sql_checks.query_names())
+def test_matches_reference_sql_on_odd_rows(spark, name):
+    """The small copy with nulls, repeated rows and repeated keys."""
+    folder = Path(os.environ["TEST_DATA_DIR"]) / "odd"
+    if not folder.exists():
+        pytest.skip("no odd-rows copy of the tables")
+    compare.assert_same(_job(name)(spark, str(folder)), str(folder), sql_checks.sql(name))
