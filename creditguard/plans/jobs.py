@@ -19,7 +19,7 @@ from creditguard.config import CreditPolicy, RunSettings, settings_from_conf
 from creditguard.operators import clean, exports, history, limits, measures, portfolio, report
 from creditguard.session import work_folder
 from creditguard.sinks import tables as sinks
-from creditguard.sources import tables
+from creditguard.sources import files, tables
 
 
 def _settings(spark: SparkSession, settings: RunSettings | None) -> RunSettings:
@@ -188,12 +188,29 @@ def credit_report_from_exports(spark: SparkSession, folder: str, output: str | N
     """
     s = _settings(spark, settings)
     out = output or work_folder(spark, "credit-report-from-exports")
-    run_id = s.run_id()
-    parsed = clean.parse_invoice_lines(tables.export_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    return _report_from_lines(spark, tables.export_lines(spark, folder), tables.limit_lines(spark, folder), out, s,
+                              s.run_id())
+
+
+def credit_report_from_files(spark: SparkSession, exports: str | list[str], limits: str | list[str],
+                             output: str, settings: RunSettings | None = None) -> DataFrame:
+    """The whole job from raw text files: export files and limit files in, the report
+    appended to ``output/report`` and the rejects to ``output/*_errors``.
+
+    The files are read into line tables first (see ``creditguard.sources.files``), so
+    the validation, quarantine and report are exactly those of
+    ``credit_report_from_exports``.
+    """
+    s = _settings(spark, settings)
+    _, lines = files.read_export_files(spark, exports)
+    return _report_from_lines(spark, lines, files.read_limit_files(spark, limits), output, s, s.run_id())
+
+
+def _report_from_lines(spark: SparkSession, lines: DataFrame, limit_lines: DataFrame, out: str,
+                       s: RunSettings, run_id: str) -> DataFrame:
+    parsed = clean.parse_invoice_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        errors = clean.errors_of_parsed(parsed)
-        sinks.write_quarantine(errors, f"{out}/invoice_errors", run_id)
-        limit_lines = tables.limit_lines(spark, folder)
+        sinks.write_quarantine(clean.errors_of_parsed(parsed), f"{out}/invoice_errors", run_id)
         sinks.write_quarantine(clean.credit_limit_errors(limit_lines), f"{out}/limit_errors", run_id)
         invoices = clean.valid_invoices(parsed, ["customer_id", "due_date", "amount"])
         rows = report.credit_report(invoices, clean.clean_credit_limits(limit_lines), s)

@@ -107,24 +107,28 @@ ALERT_SCHEMA = StructType([
 _FLAG_STATE = StructType([StructField("blocked", IntegerType()), StructField("batch", LongType())])
 
 
+_ALERT_COLUMNS = [f.name for f in ALERT_SCHEMA.fields]
+
+
 def _track_flips(key, frames, state: GroupState):
     """Per debtor: compare each new report row (in batch order) with the last
     Blocked flag seen and emit an alert when it flips. A debtor seen for the first
     time counts as previously not blocked; rows of batches already seen (a
-    re-written batch) are skipped."""
+    re-written batch) are skipped. A group holds one row per report batch, so the
+    rows are handled as plain tuples."""
     blocked, seen = state.get if state.exists else (0, -1)
-    rows = pd.concat(list(frames), ignore_index=True).sort_values(BATCH_COLUMN)
+    rows = sorted(row for frame in frames
+                  for row in zip(frame[BATCH_COLUMN].tolist(), frame["Blocked"].tolist(), frame["Import_Date"].tolist()))
     alerts = []
-    for row in rows.itertuples(index=False):
-        batch = int(getattr(row, BATCH_COLUMN))
+    for batch, flag, imported in rows:
         if batch <= seen:
             continue
-        if int(row.Blocked) != blocked:
-            alerts.append((int(row.KdNr), blocked, int(row.Blocked), "blocked" if row.Blocked == 1 else "released",
-                           row.Import_Date, batch))
-        blocked, seen = int(row.Blocked), batch
+        if flag != blocked:
+            alerts.append((key[0], blocked, flag, "blocked" if flag == 1 else "released", imported, batch))
+        blocked, seen = flag, batch
     state.update((blocked, seen))
-    yield pd.DataFrame(alerts, columns=[f.name for f in ALERT_SCHEMA.fields])
+    if alerts:
+        yield pd.DataFrame(alerts, columns=_ALERT_COLUMNS)
 
 
 def start_blocked_alerts_stream(spark: SparkSession, report_output: str, output: str, checkpoint: str,
