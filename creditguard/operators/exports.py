@@ -2,9 +2,9 @@
 delivered more than once.
 
 Both group by the exact line text within a file. ``export_file_checks`` does it
-in one pass: lines are counted per (file, header?, text) -- a partial aggregate
-collapses repeated text before the shuffle -- each distinct text is validated
-once, and a second tiny aggregation sums per file.
+in one pass: lines are counted per (file, text) -- a partial aggregate collapses
+repeated text before the shuffle -- each distinct text is validated once, and a
+second, much smaller aggregation sums per file.
 """
 
 from __future__ import annotations
@@ -29,25 +29,25 @@ def export_file_checks(files: DataFrame, lines: DataFrame, layout: InvoiceLayout
     """Per export file: all lines, blank, valid and invalid data lines, lines repeating
     an earlier line's text, and whether any line is invalid. Files without lines get
     zeros."""
-    texts = (lines
-             .select("export_id", "line", (F.col("line_no") == clean.HEADER_LINE_NO).alias("is_header"))
-             .groupBy("export_id", "is_header", "line")
-             .agg(F.count("*").alias("n")))
-    # Validate each distinct text once; the header flag rides along as line_no.
-    as_lines = texts.select("export_id", "is_header", "n", "line",
-                            F.when(F.col("is_header"), F.lit(clean.HEADER_LINE_NO)).otherwise(F.lit(2)).alias("line_no"))
+    header = F.col("line_no") == clean.HEADER_LINE_NO
+    texts = (lines.groupBy("export_id", "line")
+             .agg(F.count("*").alias("n"), F.count_if(header).alias("headers")))
     blank = parsing.is_blank(F.col("line"))
-    classified = as_lines.select(
-        "export_id", "n", "is_header", blank.alias("is_blank"),
-        F.when(~F.col("is_header") & ~blank, _line_is_valid(layout)).alias("is_valid"),
+    data_n = F.col("n") - F.col("headers")
+    classified = texts.select(
+        "export_id", "n", "headers", data_n.alias("data_n"), blank.alias("is_blank"),
+        F.when((data_n > 0) & ~blank, _line_is_valid(layout)).alias("is_valid"),
     )
-    data = ~F.col("is_header") & ~F.col("is_blank")
+    data = (F.col("data_n") > 0) & ~F.col("is_blank")
+    # A data line repeats when its text occurs at a smaller line_no of its file:
+    # every copy after the first, and the first too when the header has that text.
+    repeated = F.col("data_n") - 1 + F.when(F.col("headers") > 0, 1).otherwise(0)
     per_file = classified.groupBy("export_id").agg(
         F.sum("n").alias("lines"),
-        F.sum(F.when(~F.col("is_header") & F.col("is_blank"), F.col("n")).otherwise(0)).alias("blank_lines"),
-        F.sum(F.when(data & F.col("is_valid"), F.col("n")).otherwise(0)).alias("valid_lines"),
-        F.sum(F.when(data & ~F.col("is_valid"), F.col("n")).otherwise(0)).alias("invalid_lines"),
-        F.sum(F.when(data, F.col("n") - 1).otherwise(0)).alias("repeated_lines"),
+        F.sum(F.when(F.col("is_blank"), F.col("data_n")).otherwise(0)).alias("blank_lines"),
+        F.sum(F.when(data & F.col("is_valid"), F.col("data_n")).otherwise(0)).alias("valid_lines"),
+        F.sum(F.when(data & ~F.col("is_valid"), F.col("data_n")).otherwise(0)).alias("invalid_lines"),
+        F.sum(F.when(data, repeated).otherwise(0)).alias("repeated_lines"),
     )
     counts = ["lines", "blank_lines", "valid_lines", "invalid_lines", "repeated_lines"]
     joined = files.select("export_id", "file_name").join(per_file, "export_id", "left")

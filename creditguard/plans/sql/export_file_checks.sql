@@ -5,9 +5,12 @@ lines AS (SELECT export_id, count(*) AS lines,
           FROM export_lines GROUP BY export_id),
 kinds AS (SELECT export_id, count(*) FILTER (WHERE valid) AS valid_lines,
                  count(*) FILTER (WHERE NOT valid) AS invalid_lines FROM p GROUP BY export_id),
-rep AS (SELECT export_id, sum(c - 1) AS repeated_lines FROM (
-          SELECT export_id, line, count(*) AS c FROM export_lines
-          WHERE line_no <> 1 AND NOT regexp_full_match(line, '\s*') GROUP BY export_id, line) GROUP BY export_id)
+rep AS (SELECT d.export_id, count(*) AS repeated_lines
+        FROM export_lines d
+        WHERE d.line_no <> 1 AND NOT regexp_full_match(d.line, '\s*')
+          AND EXISTS (SELECT 1 FROM export_lines e
+                      WHERE e.export_id = d.export_id AND e.line = d.line AND e.line_no < d.line_no)
+        GROUP BY d.export_id)
 SELECT f.export_id, f.file_name,
        CAST(coalesce(lines.lines, 0) AS BIGINT) AS lines,
        CAST(coalesce(lines.blank_lines, 0) AS BIGINT) AS blank_lines,

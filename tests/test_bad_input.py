@@ -103,3 +103,23 @@ def test_last_valid_limit_line_wins(spark):
     df = spark.createDataFrame(lines, SCHEMAS[LIMIT_LINES])
     latest = {r.customer_id: (r.credit_limit, r.line_no) for r in clean.latest_limits_from_file(df).collect()}
     assert latest == {1: (0, 3), 2: (300, 5)}
+
+
+def test_export_file_checks_count_kinds(spark):
+    from creditguard.operators import exports
+    from creditguard.sources.tables import EXPORT_FILES
+
+    header = "h;" + ";".join("x" for _ in range(84))
+    good = golden.export_line("1.00", "1.1.2021", "1.1.2021", "n", "5")
+    bad = golden.export_line("1,5", "1.1.2021", "1.1.2021", "n", "5")
+    lines = [header, good, good, "", "\t", bad, header, good]
+    rows = [(n, 1, n, text) for n, text in enumerate(lines, start=1)]
+    files = spark.createDataFrame([(1, "DE01", None, None, "a.csv"), (2, "DE01", None, None, "a.csv")],
+                                  SCHEMAS[EXPORT_FILES])
+    got = {r.export_id: r for r in exports.export_file_checks(
+        files, spark.createDataFrame(rows, SCHEMAS[EXPORT_LINES])).collect()}
+    one = got[1]
+    assert (one.lines, one.blank_lines, one.valid_lines, one.invalid_lines) == (8, 2, 3, 2)
+    # Copies of 'good' after its first, plus the header text repeated as a data line.
+    assert one.repeated_lines == 3 and one.has_errors
+    assert (got[2].lines, got[2].repeated_lines, got[2].has_errors) == (0, 0, False)
