@@ -11,7 +11,6 @@ read back from the written table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,10 +180,10 @@ def credit_report_from_exports(spark: SparkSession, folder: str, output: str | N
     """The whole job: validate and type the raw export and limit lines, quarantine the
     rejects, compute the report and append it to the report table.
 
-    The parsed export lines feed both the quarantine and the report, so they are
-    persisted (spilling to disk) for the duration of the run; a lost executor's
-    blocks are recomputed from the scan. The append is keyed by the run, so a
-    restarted run leaves each of its rows exactly once.
+    The quarantine and the report are two writes over the same scan; the lines are
+    parsed once per write rather than persisted, which is cheaper than caching
+    parsed lines and keeps executor memory free at any input size. The append is
+    keyed by the run, so a restarted run leaves each of its rows exactly once.
     """
     s = _settings(spark, settings)
     out = output or work_folder(spark, "credit-report-from-exports")
@@ -208,15 +207,12 @@ def credit_report_from_files(spark: SparkSession, exports: str | list[str], limi
 
 def _report_from_lines(spark: SparkSession, lines: DataFrame, limit_lines: DataFrame, out: str,
                        s: RunSettings, run_id: str) -> DataFrame:
-    parsed = clean.parse_invoice_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sinks.write_quarantine(clean.errors_of_parsed(parsed), f"{out}/invoice_errors", run_id)
-        sinks.write_quarantine(clean.credit_limit_errors(limit_lines), f"{out}/limit_errors", run_id)
-        invoices = clean.valid_invoices(parsed, ["customer_id", "due_date", "amount"])
-        rows = report.credit_report(invoices, clean.clean_credit_limits(limit_lines), s)
-        sinks.append_report(rows, f"{out}/report", run_id)
-    finally:
-        parsed.unpersist()
+    parsed = clean.parse_invoice_lines(lines)
+    sinks.write_quarantine(clean.errors_of_parsed(parsed), f"{out}/invoice_errors", run_id)
+    sinks.write_quarantine(clean.credit_limit_errors(limit_lines), f"{out}/limit_errors", run_id)
+    invoices = clean.valid_invoices(parsed, ["customer_id", "due_date", "amount"])
+    rows = report.credit_report(invoices, clean.clean_credit_limits(limit_lines), s)
+    sinks.append_report(rows, f"{out}/report", run_id)
     return sinks.read_report_table(spark, f"{out}/report", run_id)
 
 
@@ -232,21 +228,18 @@ def credit_report_per_export(spark: SparkSession, folder: str, output: str | Non
     out = output or work_folder(spark, "credit-report-per-export")
     files = tables.export_files(spark, folder).select("export_id", "exported_at")
     lines = tables.export_lines(spark, folder)
-    parsed = clean.parse_invoice_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        errors = clean.errors_of_parsed(parsed)
-        sinks.append_runs(errors, f"{out}/invoice_errors", _export_run(), errors.columns)
-        limit_lines = tables.limit_lines(spark, folder)
-        sinks.write_quarantine(clean.credit_limit_errors(limit_lines), f"{out}/limit_errors", "limits")
-        invoices = clean.valid_invoices(parsed, ["export_id", "customer_id", "due_date", "amount"]).join(files, "export_id")
-        detail = report.credit_report_detail(
-            invoices, clean.clean_credit_limits(limit_lines), s,
-            keys=["export_id", "exported_at", "customer_id"],
-            today=F.to_date(F.col("exported_at")), as_of=F.col("exported_at"))
-        columns = ["export_id", *report.REPORT_COLUMNS]
-        sinks.append_runs(detail, f"{out}/report", _export_run(), columns)
-    finally:
-        parsed.unpersist()
+    parsed = clean.parse_invoice_lines(lines)
+    errors = clean.errors_of_parsed(parsed)
+    sinks.append_runs(errors, f"{out}/invoice_errors", _export_run(), errors.columns)
+    limit_lines = tables.limit_lines(spark, folder)
+    sinks.write_quarantine(clean.credit_limit_errors(limit_lines), f"{out}/limit_errors", "limits")
+    invoices = clean.valid_invoices(parsed, ["export_id", "customer_id", "due_date", "amount"]).join(files, "export_id")
+    detail = report.credit_report_detail(
+        invoices, clean.clean_credit_limits(limit_lines), s,
+        keys=["export_id", "exported_at", "customer_id"],
+        today=F.to_date(F.col("exported_at")), as_of=F.col("exported_at"))
+    columns = ["export_id", *report.REPORT_COLUMNS]
+    sinks.append_runs(detail, f"{out}/report", _export_run(), columns)
     return sinks.read_runs(spark, f"{out}/report", detail.select(*columns).schema)
 
 
