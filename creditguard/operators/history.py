@@ -24,9 +24,12 @@ def distinct_report_rows(history: DataFrame) -> DataFrame:
 
 def latest_report_rows(history: DataFrame) -> DataFrame:
     """Each debtor's most recent report row, all nine columns unchanged."""
-    row = F.struct(*[F.col(c) for c in REPORT_COLUMNS])
+    others = [c for c in REPORT_COLUMNS if c != "KdNr"]
+    row = F.struct(*[F.col(c) for c in others])
     latest = history.groupBy("KdNr").agg(F.max_by(row, F.col("Import_Date")).alias("row"))
-    return latest.select(*[F.col("row")[c].alias(c) for c in REPORT_COLUMNS])
+    # KdNr comes from the grouping key, so the result stays hash-partitioned by it
+    # and a following join on KdNr needs no further shuffle.
+    return latest.select("KdNr", *[F.col("row")[c].alias(c) for c in others])
 
 
 def report_log_duplicates(history: DataFrame) -> DataFrame:

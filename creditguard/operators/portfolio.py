@@ -153,13 +153,18 @@ def receivables_aging(items: DataFrame, today: date) -> DataFrame:
     )
 
 
-@F.pandas_udf(StringType())
-def normalise_name(names: pd.Series) -> pd.Series:
+def _normalise(names: pd.Series) -> pd.Series:
     """Trim, collapse inner white space to one space and apply full Unicode case
     folding (``'STRASSE'`` and ``'Straße'`` become equal)."""
     return names.map(lambda s: " ".join(s.split()).casefold() if s is not None else None)
 
 
+# Declared non-deterministic only so that the optimizer keeps it above the distinct
+# of (debtor, name) pairs instead of folding that distinct away and calling Python
+# once per item row; the function itself is pure.
+normalise_name = F.pandas_udf(_normalise, StringType()).asNondeterministic()
+
+
 def customer_name_conflicts(items: DataFrame) -> DataFrame:
     """Debtor numbers appearing under more than one name, ignoring case and white space.
 
