@@ -29,7 +29,6 @@ REPORT_COLUMNS = [
     "Import_Date",
     "Blocked",
 ]
-METRIC_COLUMNS = ["Due_In_Percent_Of_Total", "Oldest_Invoice", "Credit_Limit_Exhaustion", "Total_Open", "Total_Due"]
 
 
 def combine_customer_metrics(items: DataFrame, limits: DataFrame, settings: RunSettings) -> DataFrame:

@@ -35,7 +35,7 @@ from creditguard.operators import clean, measures
 from creditguard.operators.limits import latest_credit_limit
 from creditguard.operators.report import REPORT_COLUMNS, report_from_sums
 from creditguard.sinks import tables as sinks
-from creditguard.sources.tables import CREDIT_LIMITS, EXPORT_LINES, OPEN_ITEMS, SCHEMAS
+from creditguard.sources.tables import SCHEMAS
 
 BATCH_COLUMN = "batch_id"
 
@@ -208,6 +208,3 @@ def ingested_invoices(spark: SparkSession, output: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/quarantine").drop(BATCH_COLUMN)
-
-
-STREAM_TABLES = {"items": OPEN_ITEMS, "limits": CREDIT_LIMITS, "lines": EXPORT_LINES}
