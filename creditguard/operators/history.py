@@ -72,6 +72,27 @@ def blocked_status_changes(previous_rows: DataFrame, current_rows: DataFrame) ->
     )
 
 
+def blocked_duration(history: DataFrame) -> DataFrame:
+    """Debtors blocked in their latest stored run, with the first run of the current
+    unbroken blocked streak (``blocked_since``), its length in runs and the latest run.
+
+    Two aggregations instead of a window per debtor: the first finds each debtor's
+    latest run, its flag there and its last unblocked run; the streak is then the
+    debtor's runs after that one, counted by a second aggregation.
+    """
+    runs = history.select(*NATURAL_KEY, "Blocked").dropDuplicates(NATURAL_KEY)
+    latest = runs.groupBy("KdNr").agg(
+        F.max("Import_Date").alias("last_import"),
+        F.max_by("Blocked", "Import_Date").alias("last_blocked"),
+        F.max(F.when(F.col("Blocked") == 0, F.col("Import_Date"))).alias("last_clear"),
+    ).where(F.col("last_blocked") == 1)
+    streak = runs.join(latest, "KdNr").where(
+        F.col("last_clear").isNull() | (F.col("Import_Date") > F.col("last_clear")))
+    return streak.groupBy("KdNr", "last_import").agg(
+        F.min("Import_Date").alias("blocked_since"), F.count("*").alias("blocked_runs"),
+    ).select("KdNr", "blocked_since", "blocked_runs", "last_import")
+
+
 def merge_status(status_rows: DataFrame, run_rows: DataFrame) -> DataFrame:
     """Merge a run into a current-status table keyed by debtor: the run's rows replace
     or insert, debtors absent from the run keep their row, nothing is deleted.

@@ -299,6 +299,11 @@ def report_history_summary(spark: SparkSession, folder: str) -> DataFrame:
     return history.report_history_summary(tables.report_log(spark, folder))
 
 
+def blocked_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each currently blocked debtor has been blocked, in stored runs."""
+    return history.blocked_duration(tables.report_log(spark, folder))
+
+
 def blocked_status_changes(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
     """Debtors whose Blocked status changes between the history and a new run."""
     s = _settings(spark, settings)

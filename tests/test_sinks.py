@@ -80,3 +80,31 @@ def test_jdbc_append_to_embedded_derby(spark, scratch):
     assert back.count() == 10
     got = {r["KdNr"]: r["Blocked"] for r in back.collect()}
     assert got == {k: v[6] for k, v in golden.EXPECTED.items()}
+
+
+def test_blocked_duration_against_brute_force(spark):
+    from creditguard.sinks.tables import REPORT_SCHEMA
+
+    day = [dt.datetime(2026, 6, d, 6, 0) for d in range(20, 26)]
+    # KdNr: Blocked per day (None = no row that day); one run stored twice.
+    flags = {1: [1, 1, 0, 1, 1, 1], 2: [1, 1, 1, None, 1, None], 3: [0, 0, 1, 1, 0, None], 4: [None, None, 1, 1, 1, 1]}
+    rows = []
+    for kdnr, seq in flags.items():
+        for d, flag in zip(day, seq):
+            if flag is not None:
+                rows.append((kdnr, 0.5, 40, 0.5, 1000, None, None, d, flag))
+    rows.append(rows[0])
+    got = {r.KdNr: (r.blocked_since, r.blocked_runs, r.last_import)
+           for r in history.blocked_duration(spark.createDataFrame(rows, REPORT_SCHEMA)).collect()}
+    expected = {}
+    for kdnr, seq in flags.items():
+        present = [(d, f) for d, f in zip(day, seq) if f is not None]
+        if present[-1][1] != 1:
+            continue
+        streak = []
+        for d, f in reversed(present):
+            if f != 1:
+                break
+            streak.append(d)
+        expected[kdnr] = (min(streak), len(streak), present[-1][0])
+    assert got == expected
