@@ -153,16 +153,24 @@ def receivables_aging(items: DataFrame, today: date) -> DataFrame:
     )
 
 
-def _normalise(names: pd.Series) -> pd.Series:
-    """Trim, collapse inner white space to one space and apply full Unicode case
-    folding (``'STRASSE'`` and ``'Straße'`` become equal)."""
-    return names.map(lambda s: " ".join(s.split()).casefold() if s is not None else None)
+def _name_normaliser():
+    """The vectorised name normaliser. It is built inside this function so that it
+    is shipped to the Python workers by value: they need pandas, not this package.
+
+    It is declared non-deterministic only so that the optimizer keeps it above the
+    distinct of (debtor, name) pairs instead of folding that distinct away and
+    calling Python once per item row; the function itself is pure.
+    """
+
+    def normalise(names: pd.Series) -> pd.Series:
+        """Trim, collapse inner white space to one space and apply full Unicode case
+        folding (``'STRASSE'`` and ``'Straße'`` become equal)."""
+        return names.map(lambda s: " ".join(s.split()).casefold() if s is not None else None)
+
+    return F.pandas_udf(normalise, StringType()).asNondeterministic()
 
 
-# Declared non-deterministic only so that the optimizer keeps it above the distinct
-# of (debtor, name) pairs instead of folding that distinct away and calling Python
-# once per item row; the function itself is pure.
-normalise_name = F.pandas_udf(_normalise, StringType()).asNondeterministic()
+normalise_name = _name_normaliser()
 
 
 def customer_name_conflicts(items: DataFrame) -> DataFrame:

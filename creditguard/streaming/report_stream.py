@@ -27,7 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from creditguard.config import RunSettings
@@ -107,28 +107,32 @@ ALERT_SCHEMA = StructType([
 _FLAG_STATE = StructType([StructField("blocked", IntegerType()), StructField("batch", LongType())])
 
 
-_ALERT_COLUMNS = [f.name for f in ALERT_SCHEMA.fields]
-
-
-def _track_flips(key, frames, state: GroupState):
-    """Per debtor: compare each new report row (in batch order) with the last
-    Blocked flag seen and emit an alert when it flips. A debtor seen for the first
-    time counts as previously not blocked; rows of batches already seen (a
-    re-written batch) are skipped. A group holds one row per report batch, so the
-    rows are handled as plain tuples."""
-    blocked, seen = state.get if state.exists else (0, -1)
-    rows = sorted(row for frame in frames
-                  for row in zip(frame[BATCH_COLUMN].tolist(), frame["Blocked"].tolist(), frame["Import_Date"].tolist()))
-    alerts = []
-    for batch, flag, imported in rows:
-        if batch <= seen:
-            continue
-        if flag != blocked:
-            alerts.append((key[0], blocked, flag, "blocked" if flag == 1 else "released", imported, batch))
-        blocked, seen = flag, batch
-    state.update((blocked, seen))
-    if alerts:
-        yield pd.DataFrame(alerts, columns=_ALERT_COLUMNS)
+def _flip_tracker(batch_column: str, columns: list[str]):
+    """The per-debtor state function of the alert stream, built here so that it is
+    shipped to the Python workers by value (they need pandas, not this package)."""
+
+    def track_flips(key, frames, state):
+        """Compare each new report row of one debtor (in batch order) with the last
+        Blocked flag seen and emit an alert when it flips. A debtor seen for the
+        first time counts as previously not blocked; rows of batches already seen (a
+        re-written batch) are skipped. A group holds one row per report batch, so
+        the rows are handled as plain tuples."""
+        blocked, seen = state.get if state.exists else (0, -1)
+        rows = sorted(row for frame in frames
+                      for row in zip(frame[batch_column].tolist(), frame["Blocked"].tolist(),
+                                     frame["Import_Date"].tolist()))
+        alerts = []
+        for batch, flag, imported in rows:
+            if batch <= seen:
+                continue
+            if flag != blocked:
+                alerts.append((key[0], blocked, flag, "blocked" if flag == 1 else "released", imported, batch))
+            blocked, seen = flag, batch
+        state.update((blocked, seen))
+        if alerts:
+            yield pd.DataFrame(alerts, columns=columns)
+
+    return track_flips
 
 
 def start_blocked_alerts_stream(spark: SparkSession, report_output: str, output: str, checkpoint: str,
@@ -143,8 +147,9 @@ def start_blocked_alerts_stream(spark: SparkSession, report_output: str, output:
     rows_schema = StructType([*sinks.REPORT_SCHEMA.fields, StructField(BATCH_COLUMN, LongType())])
     rows = (spark.readStream.schema(rows_schema).option("ignoreMissingFiles", "true")
             .parquet(f"{report_output}/rows"))
+    tracker = _flip_tracker(BATCH_COLUMN, [f.name for f in ALERT_SCHEMA.fields])
     alerts = rows.groupBy("KdNr").applyInPandasWithState(
-        _track_flips, ALERT_SCHEMA, _FLAG_STATE, "append", GroupStateTimeout.NoTimeout)
+        tracker, ALERT_SCHEMA, _FLAG_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, output, batch_id)
