@@ -15,7 +15,8 @@ Design, shared by the three streams:
 * Every micro-batch writes the rows it changed into its own ``batch_id=<n>``
   folder with overwrite. A batch that is re-run after a failure therefore
   replaces its earlier attempt: each row is written exactly once.
-* The current table is the newest row per key across the batch folders.
+* The changed rows of a batch also go into a current table holding one row per
+  key, rewritten bucket by bucket (``sinks.tables.upsert_by_key``).
 * Alerts on Blocked flips are a second streaming query that reads the report's
   rows log as its source, so each stage keeps its own checkpoint.
 """
@@ -62,36 +63,38 @@ def _start(stream: DataFrame, mode: str, handler, checkpoint: str, available_now
     return writer.start()
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str], columns: list[str],
-                   order: str = BATCH_COLUMN) -> DataFrame:
-    """The newest row per key across the batch folders of ``path``."""
-    rows = spark.read.parquet(path)
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(order)).alias("row"))
-    return latest.select(*[F.col("row")[c].alias(c) for c in columns])
-
-
 # --- the credit report ----------------------------------------------------------------------
 
 def start_credit_report_stream(items: DataFrame, limits: DataFrame, settings: RunSettings, output: str,
-                               checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain the report rows while open items stream in.
+                               checkpoint: str, available_now: bool = True, buckets: int = 64) -> StreamingQuery:
+    """Maintain the report while open items stream in.
 
     ``limits`` (credit-limit assignments) is read whole at every batch, so a new
-    assignment applies from the next batch on. Each batch writes the changed
-    debtors' report rows to ``output/rows``.
+    assignment applies from the next batch on. Each batch appends the changed
+    debtors' report rows to the change log ``output/rows`` and upserts them into
+    the current report ``output/current`` (one row per debtor, ``buckets`` hash
+    buckets; size it so a bucket holds a few hundred MB at most).
     """
     sums = items.groupBy("customer_id").agg(*measures.measure_aggregates(settings.today_column()))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = latest_credit_limit(limits).select("customer_id", F.col("credit_limit").alias("latest_limit"))
-        _write_batch(report_from_sums(batch, latest, settings).select(*REPORT_COLUMNS), f"{output}/rows", batch_id)
+        rows = report_from_sums(batch, latest, settings).select(*REPORT_COLUMNS)
+        _write_batch(rows, f"{output}/rows", batch_id)
+        changed = spark_read_batch(batch.sparkSession, f"{output}/rows", batch_id, sinks.REPORT_SCHEMA)
+        sinks.upsert_by_key(changed, f"{output}/current", "KdNr", buckets, f"{output}/_staging/{batch_id}")
 
     return _start(sums, "update", handle, checkpoint, available_now)
 
 
+def spark_read_batch(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
+    """The rows one batch wrote to a batch-keyed log."""
+    return spark.read.schema(schema).parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+
+
 def current_report(spark: SparkSession, output: str) -> DataFrame:
-    """The current report: the newest row per debtor."""
-    return latest_per_key(spark, f"{output}/rows", ["KdNr"], REPORT_COLUMNS)
+    """The current report: one row per debtor."""
+    return sinks.read_keyed_table(spark, f"{output}/current", sinks.REPORT_SCHEMA).select(*REPORT_COLUMNS)
 
 
 # --- alerts on Blocked flips ------------------------------------------------------------------
@@ -168,20 +171,29 @@ def blocked_alerts(spark: SparkSession, output: str) -> DataFrame:
 LIMIT_COLUMNS = ["customer_id", "credit_limit", "line_no"]
 
 
+LIMIT_SCHEMA = StructType([StructField("customer_id", LongType()), StructField("credit_limit", LongType()),
+                           StructField("line_no", LongType())])
+
+
 def start_latest_limits_stream(limits: DataFrame, output: str, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True, buckets: int = 64) -> StreamingQuery:
     """Maintain the latest limit per debtor (highest ``line_no``) while assignments
-    stream in, in any order; an older line arriving late changes nothing."""
+    stream in, in any order; an older line arriving late changes nothing. The
+    state store keeps the highest line per debtor; each batch upserts the debtors
+    it changed into ``output/current`` (one row per debtor)."""
     latest = latest_credit_limit(limits)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.select(*LIMIT_COLUMNS), f"{output}/rows", batch_id)
+        changed = spark_read_batch(batch.sparkSession, f"{output}/rows", batch_id, LIMIT_SCHEMA)
+        sinks.upsert_by_key(changed, f"{output}/current", "customer_id", buckets, f"{output}/_staging/{batch_id}")
 
     return _start(latest, "update", handle, checkpoint, available_now)
 
 
 def current_limits(spark: SparkSession, output: str) -> DataFrame:
-    return latest_per_key(spark, f"{output}/rows", ["customer_id"], LIMIT_COLUMNS, order="line_no")
+    """The current limits: one row per debtor."""
+    return sinks.read_keyed_table(spark, f"{output}/current", LIMIT_SCHEMA).select(*LIMIT_COLUMNS)
 
 
 # --- export lines -------------------------------------------------------------------------------
