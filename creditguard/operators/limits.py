@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditguard.functions import rules
 from creditguard.operators import measures
+from creditguard.session import checkpoint_root
 
 
 def latest_credit_limit(limits: DataFrame) -> DataFrame:
@@ -65,3 +66,51 @@ def customers_measured_with_limit(items: DataFrame, limits: DataFrame, today: da
     keys = keys or ["customer_id"]
     latest = latest_credit_limit(limits).select("customer_id", F.col("credit_limit").alias("latest_limit"))
     return measures.customer_measures(items, today, keys).join(latest, "customer_id", "left")
+
+
+def with_previous(rows: DataFrame, key: str, order: str, value: str, partitions: int) -> DataFrame:
+    """Each row with ``previous_<value>``: ``value`` on the row of the same ``key`` that
+    comes just before it in ``order`` (NULL for a key's first row); ``order`` must be
+    unique within a key.
+
+    A window per key would send all rows of one key to one task. Instead the rows
+    are range-partitioned by (key, order), which splits even a very large key into
+    contiguous runs over several partitions; the previous row is taken within each
+    (partition, key) run, and only the first row of a partition can have its
+    predecessor elsewhere -- the last row of the nearest preceding non-empty
+    partition. Those last rows form a summary of one row per partition, a size
+    bounded by ``partitions``, joined back to the partition-first rows.
+
+    The partition number is stored by a checkpoint (in the session's checkpoint
+    folder) so that both uses see the same split even though range bounds come
+    from sampling; the checkpoint also cuts the lineage.
+    """
+    checkpoint_root(rows.sparkSession)
+    ranged = rows.repartitionByRange(partitions, key, order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    run = Window.partitionBy("_part", key).orderBy(order)
+    local = ranged.withColumn("_prev", F.lag(value).over(run)).withColumn("_first_in_run", F.row_number().over(run) == 1)
+    row = F.struct(F.col(key).alias("k"), F.col(order).alias("o"), F.col(value).alias("v"))
+    summary = ranged.groupBy("_part").agg(F.min(F.struct(F.col(key).alias("k"), F.col(order).alias("o"))).alias("first"),
+                                          F.max_by(row, F.struct(F.col(key), F.col(order))).alias("last"))
+    before = Window.orderBy("_part")
+    boundary = summary.select("_part", "first", F.lag("last").over(before).alias("before")).where(
+        F.col("before").isNotNull() & (F.col("before.k") == F.col("first.k")))
+    carried = boundary.select("_part", F.col("first.k").alias("_bk"), F.col("first.o").alias("_bo"),
+                              F.col("before.v").alias("_carried"))
+    joined = local.join(F.broadcast(carried),
+                        (local["_part"] == carried["_part"]) & (F.col(key) == F.col("_bk")) & (F.col(order) == F.col("_bo")),
+                        "left")
+    previous = F.when(F.col("_first_in_run") & F.col("_bk").isNotNull(), F.col("_carried")).otherwise(F.col("_prev"))
+    return joined.select(*rows.columns, previous.alias(f"previous_{value}"))
+
+
+def limit_change_history(limits: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Every change of a debtor's effective credit limit in assignment order: the
+    first assignment, then each line whose limit differs from the line before it.
+    ``previous_limit`` is NULL for the first assignment."""
+    n = partitions or int(limits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = with_previous(limits.select("customer_id", "line_no", "credit_limit", "changed_at"),
+                            "customer_id", "line_no", "credit_limit", n)
+    changed = F.col("previous_credit_limit").isNull() | (F.col("previous_credit_limit") != F.col("credit_limit"))
+    return ordered.where(changed).select(
+        "customer_id", "line_no", F.col("previous_credit_limit").alias("previous_limit"), "credit_limit", "changed_at")

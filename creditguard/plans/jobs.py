@@ -82,6 +82,11 @@ def latest_credit_limit(spark: SparkSession, folder: str) -> DataFrame:
     return limits.latest_credit_limit(tables.credit_limits(spark, folder))
 
 
+def limit_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of each debtor's effective credit limit, in assignment order."""
+    return limits.limit_change_history(tables.credit_limits(spark, folder))
+
+
 def credit_limit_exhaustion(spark: SparkSession, folder: str) -> DataFrame:
     """Open balance as a fraction of each debtor's limit."""
     return limits.credit_limit_exhaustion(tables.open_items(spark, folder), tables.credit_limits(spark, folder))

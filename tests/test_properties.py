@@ -101,3 +101,23 @@ def test_report_against_brute_force(spark, items, limit_lines):
         assert (r.Total_Open, r.Total_Due, r.Due_In_Percent_Of_Total, r.Oldest_Invoice) == (total, due, share, days)
         assert (r.Credit_Limit_Exhaustion, r.Credit_Limit, r.Blocked) == (exhaustion, lim or -10, blocked)
     assert len(got) == len({r[2] for r in rows})
+
+
+def test_previous_row_with_a_key_spanning_partitions(spark):
+    """A debtor holding most lines is split over several range partitions; the
+    previous row must still be the one just before in line order."""
+    import random as rnd
+
+    gen = rnd.Random(3)
+    rows = [(n, 7, gen.choice([0, 100, 200]), None) for n in range(1, 3001)]
+    rows += [(5000 + n, c, gen.choice([1, 2]), None) for n, c in enumerate([1, 2, 3, 9, 9, 9, 12] * 20)]
+    gen.shuffle(rows)
+    df = spark.createDataFrame(rows, SCHEMAS[CREDIT_LIMITS])
+    got = sorted((r.customer_id, r.line_no, r.previous_limit, r.credit_limit)
+                 for r in limits.limit_change_history(df, partitions=16).collect())
+    expected, last = [], {}
+    for line_no, c, v, _ in sorted(rows, key=lambda r: (r[1], r[0])):
+        if c not in last or last[c] != v:
+            expected.append((c, line_no, last.get(c), v))
+        last[c] = v
+    assert got == sorted(expected)
