@@ -103,6 +103,21 @@ def clean_invoices(lines: DataFrame, layout: InvoiceLayout = InvoiceLayout()) ->
     return valid_invoices(parse_invoice_lines(lines, layout, keep=("line_id", "export_id")))
 
 
+def strict_invoices(lines: DataFrame, layout: InvoiceLayout = InvoiceLayout()) -> DataFrame:
+    """Typed invoices, failing the job on the first invalid data line with a message
+    naming the line, the failing field and its raw text.
+
+    The check is a filter calling ``raise_error``: a filter is never pruned, so every
+    required field is validated even when a later projection drops it.
+    """
+    parsed = parse_invoice_lines(lines, layout, keep=("line_id", "export_id", "line_no"))
+    first = error_entries()[0]
+    message = F.concat(F.lit("invalid export line "), F.col("line_id").cast("string"), F.lit(": "),
+                       first["field"], F.lit(" = '"), F.coalesce(first["value"], F.lit("")), F.lit("'"))
+    checked = parsed.where(F.coalesce(F.when(~F.col("valid"), F.raise_error(message)), F.lit(True)))
+    return checked.select(*INVOICE_COLUMNS)
+
+
 def error_entries() -> Column:
     """Per parsed line, the failing checks as an array of (field, value) structs."""
     too_short = F.array(F.struct(F.lit("fields").alias("field"), F.col("n_fields").cast("string").alias("value")))
@@ -173,6 +188,15 @@ def credit_limit_errors(limit_lines: DataFrame) -> DataFrame:
     return _typed_limit_lines(limit_lines).select(F.inline(rows_where(~_limit_valid(), row)))
 
 
+def strict_credit_limits(limit_lines: DataFrame) -> DataFrame:
+    """Typed limit lines, failing the job on the first line that cannot be typed."""
+    typed = _typed_limit_lines(limit_lines)
+    message = F.concat(F.lit("invalid credit-limit line "), F.col("line_no").cast("string"), F.lit(": '"),
+                       F.col("line"), F.lit("'"))
+    checked = typed.where(F.coalesce(F.when(~_limit_valid(), F.raise_error(message)), F.lit(True)))
+    return checked.select("line_no", "customer_id", "credit_limit")
+
+
 def latest_limits_from_file(limit_lines: DataFrame) -> DataFrame:
     """One limit per debtor: its valid line with the highest ``line_no`` wins."""
     return clean_credit_limits(limit_lines).groupBy("customer_id").agg(

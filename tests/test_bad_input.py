@@ -123,3 +123,19 @@ def test_export_file_checks_count_kinds(spark):
     # Copies of 'good' after its first, plus the header text repeated as a data line.
     assert one.repeated_lines == 3 and one.has_errors
     assert (got[2].lines, got[2].repeated_lines, got[2].has_errors) == (0, 0, False)
+
+
+def test_strict_cleaning_fails_naming_the_field(spark):
+    from pyspark.errors import PySparkException
+
+    bad = golden.export_line("1'234.50", "28.2.2021", "31.02.2021", "n", "7")
+    good = golden.export_line("1.00", "1.1.2021", "1.1.2021", "n", "7")
+    lines = spark.createDataFrame([(1, 7, 1, "header"), (2, 7, 2, good), (3, 7, 3, bad)], SCHEMAS[EXPORT_LINES])
+    # Only the amount reaches the sum, yet the bad invoice date must still fail.
+    with pytest.raises(PySparkException, match="invoice_date = '31.02.2021'"):
+        clean.strict_invoices(lines).agg({"amount": "sum"}).collect()
+    ok = spark.createDataFrame([(1, 7, 1, "header"), (2, 7, 2, good)], SCHEMAS[EXPORT_LINES])
+    assert clean.strict_invoices(ok).count() == 1
+    limits = spark.createDataFrame([(1, "a.csv", "h"), (2, "a.csv", "C1;1,000")], SCHEMAS[LIMIT_LINES])
+    with pytest.raises(PySparkException, match="invalid credit-limit line 2"):
+        clean.strict_credit_limits(limits).collect()
