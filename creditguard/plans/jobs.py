@@ -231,14 +231,14 @@ def credit_report_per_export(spark: SparkSession, folder: str, output: str | Non
     """
     s = _settings(spark, settings)
     out = output or work_folder(spark, "credit-report-per-export")
-    files = tables.export_files(spark, folder).select("export_id", "exported_at")
+    cut_offs = tables.export_files(spark, folder).select("export_id", "exported_at")
     lines = tables.export_lines(spark, folder)
     parsed = clean.parse_invoice_lines(lines)
     errors = clean.errors_of_parsed(parsed)
     sinks.append_runs(errors, f"{out}/invoice_errors", _export_run(), errors.columns)
     limit_lines = tables.limit_lines(spark, folder)
     sinks.write_quarantine(clean.credit_limit_errors(limit_lines), f"{out}/limit_errors", "limits")
-    invoices = clean.valid_invoices(parsed, ["export_id", "customer_id", "due_date", "amount"]).join(files, "export_id")
+    invoices = clean.valid_invoices(parsed, ["export_id", "customer_id", "due_date", "amount"]).join(cut_offs, "export_id")
     detail = report.credit_report_detail(
         invoices, clean.clean_credit_limits(limit_lines), s,
         keys=["export_id", "exported_at", "customer_id"],
