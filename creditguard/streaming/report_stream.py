@@ -81,13 +81,13 @@ def start_credit_report_stream(items: DataFrame, limits: DataFrame, settings: Ru
         latest = latest_credit_limit(limits).select("customer_id", F.col("credit_limit").alias("latest_limit"))
         rows = report_from_sums(batch, latest, settings).select(*REPORT_COLUMNS)
         _write_batch(rows, f"{output}/rows", batch_id)
-        changed = spark_read_batch(batch.sparkSession, f"{output}/rows", batch_id, sinks.REPORT_SCHEMA)
+        changed = read_batch(batch.sparkSession, f"{output}/rows", batch_id, sinks.REPORT_SCHEMA)
         sinks.upsert_by_key(changed, f"{output}/current", "KdNr", buckets, f"{output}/_staging/{batch_id}")
 
     return _start(sums, "update", handle, checkpoint, available_now)
 
 
-def spark_read_batch(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
     """The rows one batch wrote to a batch-keyed log."""
     return spark.read.schema(schema).parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
@@ -185,7 +185,7 @@ def start_latest_limits_stream(limits: DataFrame, output: str, checkpoint: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.select(*LIMIT_COLUMNS), f"{output}/rows", batch_id)
-        changed = spark_read_batch(batch.sparkSession, f"{output}/rows", batch_id, LIMIT_SCHEMA)
+        changed = read_batch(batch.sparkSession, f"{output}/rows", batch_id, LIMIT_SCHEMA)
         sinks.upsert_by_key(changed, f"{output}/current", "customer_id", buckets, f"{output}/_staging/{batch_id}")
 
     return _start(latest, "update", handle, checkpoint, available_now)
