@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from creditguard.config import RunSettings
 from creditguard.operators import clean, measures
@@ -107,51 +108,79 @@ ALERT_SCHEMA = StructType([
     StructField("Import_Date", TimestampNTZType()),
     StructField("report_batch", LongType()),
 ])
-_FLAG_STATE = StructType([StructField("blocked", IntegerType()), StructField("batch", LongType())])
+_FLAG_STATE = StructType([
+    StructField("debtors", ArrayType(LongType())),
+    StructField("blocked", ArrayType(IntegerType())),
+    StructField("seen", ArrayType(LongType())),
+])
 
 
 def _flip_tracker(batch_column: str, columns: list[str]):
-    """The per-debtor state function of the alert stream, built here so that it is
-    shipped to the Python workers by value (they need pandas, not this package)."""
+    """The state function of the alert stream, built here so that it is shipped to
+    the Python workers by value (they need pandas, not this package).
+
+    One call handles one hash bucket of debtors: the new report rows of all its
+    debtors are merged with the bucket's state (last Blocked flag and last batch
+    seen per debtor) using vectorised pandas operations.
+    """
 
     def track_flips(key, frames, state):
-        """Compare each new report row of one debtor (in batch order) with the last
-        Blocked flag seen and emit an alert when it flips. A debtor seen for the
-        first time counts as previously not blocked; rows of batches already seen (a
-        re-written batch) are skipped. A group holds one row per report batch, so
-        the rows are handled as plain tuples."""
-        blocked, seen = state.get if state.exists else (0, -1)
-        rows = sorted(row for frame in frames
-                      for row in zip(frame[batch_column].tolist(), frame["Blocked"].tolist(),
-                                     frame["Import_Date"].tolist()))
-        alerts = []
-        for batch, flag, imported in rows:
-            if batch <= seen:
-                continue
-            if flag != blocked:
-                alerts.append((key[0], blocked, flag, "blocked" if flag == 1 else "released", imported, batch))
-            blocked, seen = flag, batch
-        state.update((blocked, seen))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=columns)
+        """Emit an alert for every report row whose Blocked flag differs from the
+        debtor's previous one (a debtor seen for the first time counts as
+        previously not blocked); rows of batches already seen are skipped."""
+        rows = pd.concat(list(frames), ignore_index=True)[["KdNr", "Blocked", batch_column, "Import_Date"]]
+        if state.exists:
+            debtors, blocked, seen = state.get
+            known = pd.DataFrame({"KdNr": pd.Series(debtors, dtype="int64"),
+                                  "last": pd.Series(blocked, dtype="int64"),
+                                  "seen": pd.Series(seen, dtype="int64")})
+        else:
+            known = pd.DataFrame({"KdNr": pd.Series(dtype="int64"), "last": pd.Series(dtype="int64"),
+                                  "seen": pd.Series(dtype="int64")})
+        merged = rows.merge(known, on="KdNr", how="left")
+        merged = merged[merged[batch_column] > merged["seen"].fillna(-1)]
+        merged = merged.sort_values(["KdNr", batch_column], kind="stable")
+        previous = merged.groupby("KdNr")["Blocked"].shift(1)
+        previous = previous.fillna(merged["last"]).fillna(0).astype("int64")
+        flipped = merged["Blocked"].astype("int64") != previous
+        alerts = pd.DataFrame({
+            columns[0]: merged["KdNr"][flipped],
+            columns[1]: previous[flipped],
+            columns[2]: merged["Blocked"][flipped].astype("int64"),
+            columns[3]: merged["Blocked"][flipped].map(lambda b: "blocked" if b == 1 else "released"),
+            columns[4]: merged["Import_Date"][flipped],
+            columns[5]: merged[batch_column][flipped].astype("int64"),
+        })
+        latest = merged.groupby("KdNr").tail(1)
+        kept = known[~known["KdNr"].isin(latest["KdNr"])]
+        updated = pd.concat([kept, pd.DataFrame({"KdNr": latest["KdNr"], "last": latest["Blocked"],
+                                                 "seen": latest[batch_column]})], ignore_index=True)
+        state.update((updated["KdNr"].astype("int64").tolist(), updated["last"].astype("int64").tolist(),
+                      updated["seen"].astype("int64").tolist()))
+        if len(alerts):
+            yield alerts
 
     return track_flips
 
 
 def start_blocked_alerts_stream(spark: SparkSession, report_output: str, output: str, checkpoint: str,
-                                available_now: bool = True) -> StreamingQuery:
+                                available_now: bool = True, buckets: int = 64) -> StreamingQuery:
     """Raise an alert whenever a debtor's Blocked flag flips in the report rows that
     ``start_credit_report_stream`` writes to ``report_output``.
 
     The rows log is read as a file stream; the last flag per debtor lives in the
-    state store. A debtor's group holds at most one row per report batch, so no
-    group ever grows with the number of open items.
+    state store, grouped into ``buckets`` hash buckets of debtors so that each
+    Python call updates a whole bucket at once. A debtor has at most one row per
+    report batch, so no group grows with the number of open items; size
+    ``buckets`` so that a bucket holds some thousands of debtors, and keep it
+    fixed for a checkpoint.
     """
     rows_schema = StructType([*sinks.REPORT_SCHEMA.fields, StructField(BATCH_COLUMN, LongType())])
     rows = (spark.readStream.schema(rows_schema).option("ignoreMissingFiles", "true")
             .parquet(f"{report_output}/rows"))
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64("KdNr"), F.lit(buckets)).cast("int"))
     tracker = _flip_tracker(BATCH_COLUMN, [f.name for f in ALERT_SCHEMA.fields])
-    alerts = rows.groupBy("KdNr").applyInPandasWithState(
+    alerts = bucketed.groupBy("_bucket").applyInPandasWithState(
         tracker, ALERT_SCHEMA, _FLAG_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
