@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--exports", required=True, nargs="+", help="export files or globs")
     files.add_argument("--limits", required=True, nargs="+", help="credit-limit files or globs")
     files.add_argument("--output", required=True, help="folder of the report history and quarantine tables")
+    files.add_argument("--encoding", help="character set of the files, e.g. iso-8859-1 (default UTF-8)")
     files.add_argument("--jdbc-url")
     files.add_argument("--jdbc-table")
     files.add_argument("--jdbc-user")
@@ -84,7 +85,8 @@ def main(argv: list[str] | None = None) -> int:
         else:
             print(f"{args.job}: {result.count()} rows")
         return 0
-    result = jobs.credit_report_from_files(spark, args.exports, args.limits, args.output, settings)
+    result = jobs.credit_report_from_files(spark, args.exports, args.limits, args.output, settings,
+                                           encoding=args.encoding)
     if args.jdbc_url:
         password = os.environ.get(args.jdbc_password_env) if args.jdbc_password_env else None
         sinks.write_report_jdbc(result, args.jdbc_url, args.jdbc_table or "credit_report", user=args.jdbc_user,

@@ -197,7 +197,8 @@ def credit_report_from_exports(spark: SparkSession, folder: str, output: str | N
 
 
 def credit_report_from_files(spark: SparkSession, exports: str | list[str], limits: str | list[str],
-                             output: str, settings: RunSettings | None = None) -> DataFrame:
+                             output: str, settings: RunSettings | None = None,
+                             encoding: str | None = None) -> DataFrame:
     """The whole job from raw text files: export files and limit files in, the report
     appended to ``output/report`` and the rejects to ``output/*_errors``.
 
@@ -206,8 +207,9 @@ def credit_report_from_files(spark: SparkSession, exports: str | list[str], limi
     ``credit_report_from_exports``.
     """
     s = _settings(spark, settings)
-    _, lines = files.read_export_files(spark, exports)
-    return _report_from_lines(spark, lines, files.read_limit_files(spark, limits), output, s, s.run_id())
+    _, lines = files.read_export_files(spark, exports, encoding)
+    limit_lines = files.read_limit_files(spark, limits, encoding)
+    return _report_from_lines(spark, lines, limit_lines, output, s, s.run_id())
 
 
 def _report_from_lines(spark: SparkSession, lines: DataFrame, limit_lines: DataFrame, out: str,
