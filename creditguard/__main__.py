@@ -37,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", help="job name, e.g. credit_report or blocked_customers")
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet datasets")
     run.add_argument("--output", help="folder for the tables a writing job maintains")
-    run.add_argument("--write", help="write the result as Parquet to this path (default: print a count)")
+    run.add_argument("--write", help="write the result as Parquet to this new path (default: print a count)")
 
     files = sub.add_parser("from-files", parents=[common], help="the whole job from raw export and limit files")
     files.add_argument("--exports", required=True, nargs="+", help="export files or globs")
@@ -81,7 +81,7 @@ def main(argv: list[str] | None = None) -> int:
             kwargs["output"] = args.output
         result = job(spark, args.tables, **kwargs)
         if args.write:
-            result.write.mode("overwrite").parquet(args.write)
+            result.write.mode("errorifexists").parquet(args.write)
         else:
             print(f"{args.job}: {result.count()} rows")
         return 0

@@ -15,8 +15,9 @@ Design, shared by the three streams:
 * Every micro-batch writes the rows it changed into its own ``batch_id=<n>``
   folder with overwrite. A batch that is re-run after a failure therefore
   replaces its earlier attempt: each row is written exactly once.
-* The changed rows of a batch also go into a current table holding one row per
-  key, rewritten bucket by bucket (``sinks.tables.upsert_by_key``).
+* The changed rows of a batch also go into a current table holding one current
+  row per key: each batch adds a version of the hash buckets it touched
+  (``sinks.tables.upsert_by_key``); nothing older is removed.
 * Alerts on Blocked flips are a second streaming query that reads the report's
   rows log as its source, so each stage keeps its own checkpoint.
 """
@@ -83,7 +84,7 @@ def start_credit_report_stream(items: DataFrame, limits: DataFrame, settings: Ru
         rows = report_from_sums(batch, latest, settings).select(*REPORT_COLUMNS)
         _write_batch(rows, f"{output}/rows", batch_id)
         changed = read_batch(batch.sparkSession, f"{output}/rows", batch_id, sinks.REPORT_SCHEMA)
-        sinks.upsert_by_key(changed, f"{output}/current", "KdNr", buckets, f"{output}/_staging/{batch_id}")
+        sinks.upsert_by_key(changed, f"{output}/current", "KdNr", buckets, batch_id)
 
     return _start(sums, "update", handle, checkpoint, available_now)
 
@@ -215,7 +216,7 @@ def start_latest_limits_stream(limits: DataFrame, output: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.select(*LIMIT_COLUMNS), f"{output}/rows", batch_id)
         changed = read_batch(batch.sparkSession, f"{output}/rows", batch_id, LIMIT_SCHEMA)
-        sinks.upsert_by_key(changed, f"{output}/current", "customer_id", buckets, f"{output}/_staging/{batch_id}")
+        sinks.upsert_by_key(changed, f"{output}/current", "customer_id", buckets, batch_id)
 
     return _start(latest, "update", handle, checkpoint, available_now)
 

@@ -114,14 +114,15 @@ def test_upsert_by_key_replaces_and_keeps(spark, scratch):
     schema = "k bigint, v string"
     table = f"{scratch}/current"
     first = spark.createDataFrame([(i, f"a{i}") for i in range(100)], schema)
-    sinks.upsert_by_key(first, table, "k", 8, f"{scratch}/stage/1")
+    sinks.upsert_by_key(first, table, "k", 8, 0)
     second = spark.createDataFrame([(5, "b5"), (50, "b50"), (500, "b500")], schema)
-    sinks.upsert_by_key(second, table, "k", 8, f"{scratch}/stage/2")
-    sinks.upsert_by_key(second, table, "k", 8, f"{scratch}/stage/3")
+    sinks.upsert_by_key(second, table, "k", 8, 1)
+    sinks.upsert_by_key(second, table, "k", 8, 1)
+    sinks.upsert_by_key(spark.createDataFrame([(6, "c6")], schema), table, "k", 8, 2)
     from pyspark.sql.types import LongType, StringType, StructField, StructType
 
     got = dict(sinks.read_keyed_table(spark, table, StructType([StructField("k", LongType()),
                                                                  StructField("v", StringType())])).collect())
     expected = {i: f"a{i}" for i in range(100)}
-    expected.update({5: "b5", 50: "b50", 500: "b500"})
+    expected.update({5: "b5", 50: "b50", 500: "b500", 6: "c6"})
     assert got == expected
