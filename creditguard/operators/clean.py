@@ -110,11 +110,16 @@ def strict_invoices(lines: DataFrame, layout: InvoiceLayout = InvoiceLayout()) -
     The check is a filter calling ``raise_error``: a filter is never pruned, so every
     required field is validated even when a later projection drops it.
     """
-    parsed = parse_invoice_lines(lines, layout, keep=("line_id", "export_id", "line_no"))
+    # The data-line flag is computed from the raw line, so the raising condition is
+    # false for headers and blank lines even if Catalyst evaluates it before the
+    # filter that drops them.
+    guarded = lines.withColumn("_data_line", (F.col("line_no") != HEADER_LINE_NO) & ~parsing.is_blank(F.col("line")))
+    parsed = parse_invoice_lines(guarded, layout, keep=("line_id", "export_id", "line_no", "_data_line"))
     first = error_entries()[0]
     message = F.concat(F.lit("invalid export line "), F.col("line_id").cast("string"), F.lit(": "),
                        first["field"], F.lit(" = '"), F.coalesce(first["value"], F.lit("")), F.lit("'"))
-    checked = parsed.where(F.coalesce(F.when(~F.col("valid"), F.raise_error(message)), F.lit(True)))
+    bad = F.col("_data_line") & ~F.col("valid")
+    checked = parsed.where(F.coalesce(F.when(bad, F.raise_error(message)), F.lit(True)))
     return checked.select(*INVOICE_COLUMNS)
 
 
@@ -144,28 +149,37 @@ def errors_of_parsed(parsed: DataFrame) -> DataFrame:
 
 # --- credit-limit files -----------------------------------------------------------------
 
-def read_credit_limits(limit_lines: DataFrame) -> DataFrame:
-    """Limit lines without file headers and blank lines, trailing white space removed,
-    split into the raw debtor and limit text.
+def _marked_limit_lines(limit_lines: DataFrame) -> DataFrame:
+    """Every limit line with its trimmed text, raw fields and ``is_body``: true for a
+    line that is neither its file's header nor blank after trimming.
 
     The header of a file is its line with the smallest ``line_no``. The headers are
-    found by a partial aggregate per file (one tiny row per file) and removed with
-    an anti join, so no file's lines ever have to meet in one task.
+    found by a partial aggregate per file (one tiny row per file) and marked with a
+    left join, so no file's lines ever have to meet in one task, and a condition on
+    ``is_body`` can never be evaluated before the header is known.
     """
-    headers = limit_lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    body = limit_lines.join(headers, ["file_name", "line_no"], "left_anti")
-    trimmed = body.select("line_no", "file_name", "line",
-                          parsing.strip_trailing_whitespace(F.col("line")).alias("trimmed"))
-    fields = parsing.split_fields(F.col("trimmed"), ";")
-    return trimmed.where(F.length("trimmed") > 0).select(
+    headers = (limit_lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+               .withColumn("_header", F.lit(True)))
+    marked = limit_lines.join(headers, ["file_name", "line_no"], "left")
+    trimmed = parsing.strip_trailing_whitespace(F.col("line"))
+    fields = parsing.split_fields(trimmed, ";")
+    return marked.select(
         "line_no", "file_name", "line",
+        (F.col("_header").isNull() & (F.length(trimmed) > 0)).alias("is_body"),
         parsing.field_at(fields, 0).alias("customer_text"),
         parsing.field_at(fields, 1).alias("limit_text"),
     )
 
 
+def read_credit_limits(limit_lines: DataFrame) -> DataFrame:
+    """Limit lines without file headers and blank lines, trailing white space removed,
+    split into the raw debtor and limit text."""
+    return (_marked_limit_lines(limit_lines).where("is_body")
+            .select("line_no", "file_name", "line", "customer_text", "limit_text"))
+
+
 def _typed_limit_lines(limit_lines: DataFrame) -> DataFrame:
-    return read_credit_limits(limit_lines).select(
+    return _marked_limit_lines(limit_lines).select(
         "*",
         parsing.parse_limit_customer(F.col("customer_text")).alias("customer_id"),
         parsing.parse_limit_amount(F.col("limit_text")).alias("credit_limit"),
@@ -179,13 +193,13 @@ def _limit_valid() -> Column:
 def clean_credit_limits(limit_lines: DataFrame) -> DataFrame:
     """Typed limit lines: debtor number without its ``C``, limit in whole units."""
     row = F.struct(F.col("line_no"), F.col("customer_id"), F.col("credit_limit"))
-    return _typed_limit_lines(limit_lines).select(F.inline(rows_where(_limit_valid(), row)))
+    return _typed_limit_lines(limit_lines).select(F.inline(rows_where(F.col("is_body") & _limit_valid(), row)))
 
 
 def credit_limit_errors(limit_lines: DataFrame) -> DataFrame:
     """Non-header, non-blank limit lines that cannot be typed, with the raw line."""
     row = F.struct(F.col("line_no"), F.col("file_name"), F.col("line"))
-    return _typed_limit_lines(limit_lines).select(F.inline(rows_where(~_limit_valid(), row)))
+    return _typed_limit_lines(limit_lines).select(F.inline(rows_where(F.col("is_body") & ~_limit_valid(), row)))
 
 
 def strict_credit_limits(limit_lines: DataFrame) -> DataFrame:
@@ -193,8 +207,9 @@ def strict_credit_limits(limit_lines: DataFrame) -> DataFrame:
     typed = _typed_limit_lines(limit_lines)
     message = F.concat(F.lit("invalid credit-limit line "), F.col("line_no").cast("string"), F.lit(": '"),
                        F.col("line"), F.lit("'"))
-    checked = typed.where(F.coalesce(F.when(~_limit_valid(), F.raise_error(message)), F.lit(True)))
-    return checked.select("line_no", "customer_id", "credit_limit")
+    bad = F.col("is_body") & ~_limit_valid()
+    checked = typed.where(F.coalesce(F.when(bad, F.raise_error(message)), F.lit(True)))
+    return checked.where("is_body").select("line_no", "customer_id", "credit_limit")
 
 
 def latest_limits_from_file(limit_lines: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditguard.config import CreditPolicy, RunSettings, settings_from_conf
+from creditguard.config import CreditPolicy, InvoiceLayout, RunSettings, settings_from_conf
 from creditguard.operators import clean, exports, history, limits, measures, portfolio, report
 from creditguard.session import work_folder
 from creditguard.sinks import tables as sinks
@@ -117,34 +117,35 @@ def flag_blocked(spark: SparkSession, folder: str, policy: CreditPolicy | None =
 
 # --- raw export and limit files ---------------------------------------------------------
 
-def read_invoice_export(spark: SparkSession, folder: str) -> DataFrame:
+def read_invoice_export(spark: SparkSession, folder: str, layout: InvoiceLayout | None = None) -> DataFrame:
     """Export lines without headers, split into fields."""
-    return clean.read_invoice_export(tables.export_lines(spark, folder))
+    return clean.read_invoice_export(tables.export_lines(spark, folder), layout or InvoiceLayout())
 
 
-def select_invoice_fields(spark: SparkSession, folder: str) -> DataFrame:
+def select_invoice_fields(spark: SparkSession, folder: str, layout: InvoiceLayout | None = None) -> DataFrame:
     """The five raw fields of each export data line."""
-    return clean.select_invoice_fields(tables.export_lines(spark, folder))
+    return clean.select_invoice_fields(tables.export_lines(spark, folder), layout or InvoiceLayout())
 
 
-def clean_invoices(spark: SparkSession, folder: str) -> DataFrame:
+def clean_invoices(spark: SparkSession, folder: str, layout: InvoiceLayout | None = None) -> DataFrame:
     """Typed invoices from the valid export lines."""
-    return clean.clean_invoices(tables.export_lines(spark, folder))
+    return clean.clean_invoices(tables.export_lines(spark, folder), layout or InvoiceLayout())
 
 
 def invoice_export_errors(spark: SparkSession, folder: str, output: str | None = None,
-                          settings: RunSettings | None = None) -> DataFrame:
+                          settings: RunSettings | None = None, layout: InvoiceLayout | None = None) -> DataFrame:
     """Invalid export lines with the failing field, written to a quarantine table."""
     s = _settings(spark, settings)
     target = output or work_folder(spark, "invoice-export-errors")
-    errors = clean.invoice_export_errors(tables.export_lines(spark, folder))
+    errors = clean.invoice_export_errors(tables.export_lines(spark, folder), layout or InvoiceLayout())
     sinks.write_quarantine(errors, target, s.run_id())
     return sinks.read_runs(spark, target, errors.schema, s.run_id())
 
 
-def export_file_checks(spark: SparkSession, folder: str) -> DataFrame:
+def export_file_checks(spark: SparkSession, folder: str, layout: InvoiceLayout | None = None) -> DataFrame:
     """Line counts by kind per export file."""
-    return exports.export_file_checks(tables.export_files(spark, folder), tables.export_lines(spark, folder))
+    return exports.export_file_checks(tables.export_files(spark, folder), tables.export_lines(spark, folder),
+                                      layout or InvoiceLayout())
 
 
 def repeated_export_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +182,7 @@ def latest_limits_from_file(spark: SparkSession, folder: str) -> DataFrame:
 # --- whole runs from raw files ------------------------------------------------------------
 
 def credit_report_from_exports(spark: SparkSession, folder: str, output: str | None = None,
-                               settings: RunSettings | None = None) -> DataFrame:
+                               settings: RunSettings | None = None, layout: InvoiceLayout | None = None) -> DataFrame:
     """The whole job: validate and type the raw export and limit lines, quarantine the
     rejects, compute the report and append it to the report table.
 
@@ -193,12 +194,12 @@ def credit_report_from_exports(spark: SparkSession, folder: str, output: str | N
     s = _settings(spark, settings)
     out = output or work_folder(spark, "credit-report-from-exports")
     return _report_from_lines(spark, tables.export_lines(spark, folder), tables.limit_lines(spark, folder), out, s,
-                              s.run_id())
+                              s.run_id(), layout)
 
 
 def credit_report_from_files(spark: SparkSession, exports: str | list[str], limits: str | list[str],
-                             output: str, settings: RunSettings | None = None,
-                             encoding: str | None = None) -> DataFrame:
+                             output: str, settings: RunSettings | None = None, encoding: str | None = None,
+                             layout: InvoiceLayout | None = None) -> DataFrame:
     """The whole job from raw text files: export files and limit files in, the report
     appended to ``output/report`` and the rejects to ``output/*_errors``.
 
@@ -209,12 +210,12 @@ def credit_report_from_files(spark: SparkSession, exports: str | list[str], limi
     s = _settings(spark, settings)
     _, lines = files.read_export_files(spark, exports, encoding)
     limit_lines = files.read_limit_files(spark, limits, encoding)
-    return _report_from_lines(spark, lines, limit_lines, output, s, s.run_id())
+    return _report_from_lines(spark, lines, limit_lines, output, s, s.run_id(), layout)
 
 
 def _report_from_lines(spark: SparkSession, lines: DataFrame, limit_lines: DataFrame, out: str,
-                       s: RunSettings, run_id: str) -> DataFrame:
-    parsed = clean.parse_invoice_lines(lines)
+                       s: RunSettings, run_id: str, layout: InvoiceLayout | None = None) -> DataFrame:
+    parsed = clean.parse_invoice_lines(lines, layout or InvoiceLayout())
     sinks.write_quarantine(clean.errors_of_parsed(parsed), f"{out}/invoice_errors", run_id)
     sinks.write_quarantine(clean.credit_limit_errors(limit_lines), f"{out}/limit_errors", run_id)
     invoices = clean.valid_invoices(parsed, ["customer_id", "due_date", "amount"])
@@ -224,7 +225,7 @@ def _report_from_lines(spark: SparkSession, lines: DataFrame, limit_lines: DataF
 
 
 def credit_report_per_export(spark: SparkSession, folder: str, output: str | None = None,
-                             settings: RunSettings | None = None) -> DataFrame:
+                             settings: RunSettings | None = None, layout: InvoiceLayout | None = None) -> DataFrame:
     """One independent report run per export file at that file's cut-off time.
 
     All files are computed in one job: the run key (export file and its cut-off)
@@ -235,7 +236,7 @@ def credit_report_per_export(spark: SparkSession, folder: str, output: str | Non
     out = output or work_folder(spark, "credit-report-per-export")
     cut_offs = tables.export_files(spark, folder).select("export_id", "exported_at")
     lines = tables.export_lines(spark, folder)
-    parsed = clean.parse_invoice_lines(lines)
+    parsed = clean.parse_invoice_lines(lines, layout or InvoiceLayout())
     errors = clean.errors_of_parsed(parsed)
     sinks.append_runs(errors, f"{out}/invoice_errors", _export_run(), errors.columns)
     limit_lines = tables.limit_lines(spark, folder)

@@ -139,3 +139,16 @@ def test_strict_cleaning_fails_naming_the_field(spark):
     limits = spark.createDataFrame([(1, "a.csv", "h"), (2, "a.csv", "C1;1,000")], SCHEMAS[LIMIT_LINES])
     with pytest.raises(PySparkException, match="invalid credit-limit line 2"):
         clean.strict_credit_limits(limits).collect()
+
+
+def test_other_field_positions(spark):
+    from creditguard.config import InvoiceLayout
+
+    layout = InvoiceLayout(separator="|", amount=0, due_date=1, invoice_date=2, customer_name=3, customer_id=4)
+    rows = [(1, 7, 1, "Betrag|Faellig|Datum|Kunde|KdNr"), (2, 7, 2, "1'000.50|1.2.2021|3.1.2021|A;B|42"),
+            (3, 7, 3, "12|bad|3.1.2021|A|42")]
+    lines = spark.createDataFrame(rows, SCHEMAS[EXPORT_LINES])
+    typed = clean.clean_invoices(lines, layout).collect()
+    assert [(r.customer_id, str(r.amount), r.customer_name) for r in typed] == [(42, "1000.50", "A;B")]
+    errors = [(r.line_id, r.field, r.value) for r in clean.invoice_export_errors(lines, layout).collect()]
+    assert errors == [(3, "due_date", "bad")]
