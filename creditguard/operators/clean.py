@@ -5,7 +5,8 @@ at least 85 fields per data line. A bad value never stops the job: every data
 line is classified as valid (typed into an invoice row) or invalid (reported with
 the failing field and its raw text, for a quarantine table). All four required
 fields are validated, including the invoice date that never reaches the report:
-validity is a filter, which Catalyst never prunes.
+the valid rows are emitted by a generator over a flag that needs every field, and
+Catalyst cannot prune an input of a generator that decides which rows exist.
 
 Limit files hold ``C<debtor>;<limit>[;...]`` lines. The first line of each file is
 its header; the last valid line per debtor wins.
