@@ -152,3 +152,17 @@ def test_other_field_positions(spark):
     assert [(r.customer_id, str(r.amount), r.customer_name) for r in typed] == [(42, "1000.50", "A;B")]
     errors = [(r.line_id, r.field, r.value) for r in clean.invoice_export_errors(lines, layout).collect()]
     assert errors == [(3, "due_date", "bad")]
+
+
+def test_invoice_date_is_checked_even_when_not_selected(spark):
+    from creditguard.config import RunSettings
+    from creditguard.operators import report
+
+    good = golden.export_line("100.00", "1.1.2021", "1.1.2021", "n", "5")
+    bad_date = golden.export_line("900.00", "1.1.2021", "31.02.2021", "n", "5")
+    lines = spark.createDataFrame([(1, 7, 1, "header"), (2, 7, 2, good), (3, 7, 3, bad_date)], SCHEMAS[EXPORT_LINES])
+    parsed = clean.parse_invoice_lines(lines)
+    invoices = clean.valid_invoices(parsed, ["customer_id", "due_date", "amount"])
+    limits = spark.createDataFrame([(1, 5, 1000, None)], SCHEMAS["credit_limits"])
+    row = report.credit_report(invoices, limits, RunSettings(as_of=golden.AS_OF)).collect()[0]
+    assert str(row.Total_Open) == "100.00"
