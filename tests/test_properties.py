@@ -121,3 +121,20 @@ def test_previous_row_with_a_key_spanning_partitions(spark):
             expected.append((c, line_no, last.get(c), v))
         last[c] = v
     assert got == sorted(expected)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 1, 1, 1, 2, 3, 4, 5, 6, 7]), st.integers(-3, 3)), min_size=1,
+                max_size=300),
+       st.integers(1, 40))
+def test_with_previous_against_brute_force(spark, pairs, partitions):
+    """Random keys (one of them hot) and partition counts, more than rows included."""
+    rows = [(n, key, value) for n, (key, value) in enumerate(pairs)]
+    random.Random(partitions).shuffle(rows)
+    df = spark.createDataFrame(rows, "o bigint, k bigint, v bigint")
+    got = {(r.k, r.o): r.previous_v for r in limits.with_previous(df, "k", "o", "v", partitions).collect()}
+    expected, last = {}, {}
+    for o, k, v in sorted(rows):
+        expected[(k, o)] = last.get(k)
+        last[k] = v
+    assert got == expected
