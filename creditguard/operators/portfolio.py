@@ -12,10 +12,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from creditguard.config import CreditPolicy, RunSettings
 from creditguard.functions import rules
@@ -153,24 +151,25 @@ def receivables_aging(items: DataFrame, today: date) -> DataFrame:
     )
 
 
-def _name_normaliser():
-    """The vectorised name normaliser. It is built inside this function so that it
-    is shipped to the Python workers by value: they need pandas, not this package.
+# White space in debtor names: the characters Python's str.isspace() accepts (tab to
+# carriage return, the four information separators, space, next line, no-break
+# space, ogham space, the en quad to hair space block, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space).
+NAME_WHITESPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 
-    It is declared non-deterministic only so that the optimizer keeps it above the
-    distinct of (debtor, name) pairs instead of folding that distinct away and
-    calling Python once per item row; the function itself is pure.
-    """
-
-    def normalise(names: pd.Series) -> pd.Series:
-        """Trim, collapse inner white space to one space and apply full Unicode case
-        folding (``'STRASSE'`` and ``'Straße'`` become equal)."""
-        return names.map(lambda s: " ".join(s.split()).casefold() if s is not None else None)
 
-    return F.pandas_udf(normalise, StringType()).asNondeterministic()
+def normalise_name(name: Column) -> Column:
+    """Trim, collapse every inner run of white space to one space and apply full
+    Unicode case folding (``'STRASSE'`` and ``'Straße'`` become equal).
 
-
-normalise_name = _name_normaliser()
+    Case folding is ICU's full folding, which Spark ships for its collations,
+    called through Spark's ``reflect`` function: it stays in the JVM, and since
+    ``reflect`` counts as non-deterministic the optimizer keeps it above the
+    distinct of (debtor, name) pairs, so it runs once per distinct pair.
+    """
+    collapsed = F.regexp_replace(name, NAME_WHITESPACE, " ")
+    trimmed = F.regexp_replace(collapsed, r"\A | \z", "")
+    return F.call_function("reflect", F.lit("com.ibm.icu.lang.UCharacter"), F.lit("foldCase"), trimmed, F.lit(True))
 
 
 def customer_name_conflicts(items: DataFrame) -> DataFrame:
@@ -178,7 +177,7 @@ def customer_name_conflicts(items: DataFrame) -> DataFrame:
 
     Names are first reduced to the distinct (debtor, name) pairs -- a partial
     aggregate, since a debtor repeats its name on every item -- and only those
-    pairs go through the vectorised case folding.
+    pairs are normalised.
     """
     pairs = items.where(F.col("customer_name").isNotNull()).select("customer_id", "customer_name").distinct()
     normalised = pairs.select("customer_id", normalise_name(F.col("customer_name")).alias("name")).distinct()

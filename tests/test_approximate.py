@@ -53,3 +53,20 @@ def test_name_conflicts_ignore_case_and_spacing(spark):
     df = spark.createDataFrame(rows, SCHEMAS[OPEN_ITEMS].replace("amount decimal(18,2)", "amount int"))
     got = {r.customer_id: r.distinct_names for r in portfolio.customer_name_conflicts(df).collect()}
     assert got == {2: 2, 3: 2}
+
+
+def test_normalised_names_equal_python_casefold(spark):
+    # Made-up names with every kind of white space Python recognises and awkward letters.
+    spaces = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0        　"
+    names = [f"{spaces}Straße{s}AG{spaces}" for s in spaces] + [
+        "STRASSE  AG", "STRAẞE AG", "ﬁrma", "ΣΊΣΥΦΟΣ", "İstanbul",
+        "", "   ", "x​y", "Müller　und  Söhne"]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    got = [r[0] for r in df.select(portfolio.normalise_name(F.col("name"))).collect()]
+    assert got == [" ".join(n.split()).casefold() for n in names]
+
+
+def test_name_conflicts_plan_stays_in_the_jvm(spark, sf001):
+    df = portfolio.customer_name_conflicts(tables.open_items(spark, sf001))
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
