@@ -1,10 +1,13 @@
 """Command line: run a job and write its result.
 
-    spark-submit -m creditguard run credit_report --tables /data/ar --write /data/out/report
-    spark-submit -m creditguard from-files --exports '/in/unpaid_*.csv' --limits '/in/limits_*.csv' \\
+    python -m creditguard run credit_report --tables /data/ar --write /data/out/report
+    python -m creditguard from-files --exports '/in/unpaid_*.csv' --limits '/in/limits_*.csv' \\
         --output /data/credit --jdbc-url jdbc:mysql://db/credit --jdbc-table credit_report \\
         --jdbc-user report --jdbc-password-env REPORT_DB_PASSWORD
 
+On a cluster, submit the same module file: ``spark-submit creditguard/__main__.py run ...``
+with the package on the driver's path.
+
 ``--as-of`` (ISO time) and the ``--max-*`` options set the run; unset, they come
 from the ``creditguard.*`` Spark configuration keys or the defaults. Database
 passwords are read from the environment variable named by
