@@ -20,7 +20,7 @@ _PLAIN_WORD = re.compile(rf"[{_LETTER}.,]+(?:\n[{_LETTER}.,]+)*\n?")
 _PLAIN_PART = re.compile(rf" ?[{_LETTER}]+| ?[.,]+|\n")
 
 
-def _byte_characters() -> dict[int, str]:
+def byte_characters() -> dict[int, str]:
     """The character that stands for each byte in a byte-level vocabulary: visible Latin-1
     characters stand for themselves, the others follow from code point 256 on."""
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -64,7 +64,7 @@ class TextEncoder(dict):
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file(path))
         self.model = self.tokenizer.model
-        self.remembered, self.older, self.parts, self.characters = remembered, {}, {}, _byte_characters()
+        self.remembered, self.older, self.parts, self.characters = remembered, {}, {}, byte_characters()
         split, added = self.tokenizer.pre_tokenizer, self.tokenizer.get_added_tokens_decoder().values()
         self.by_word = (
             isinstance(split, ByteLevel) and not split.add_prefix_space and split.use_regex
