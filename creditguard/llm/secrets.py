@@ -125,16 +125,21 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
     then by order of the rules; other columns are ignored, repeated rows are searched each
     on their own, and an empty table gives no rows.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return _with_secrets(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), rules)
+
+
+def _with_secrets(texts: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
     found = [_found(order, rule) for order, rule in enumerate(rules)]
     spans = F.transform(F.array_sort(F.concat(*found)), lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lit(1.0).alias("score")))
-    return with_postings(texts, rules).select("doc_id", "text", spans.cast(SPAN_TYPE).alias("secrets"))
+    return with_postings(texts, rules).select(*texts.columns, spans.cast(SPAN_TYPE).alias("secrets"))
 
 
-def without_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, mask: str = "<secret>") -> DataFrame:
-    """``doc_id`` and ``text`` of every row, each secret replaced by ``mask``."""
-    return find_secrets(docs, rules).select("doc_id", masked(F.col("text"), F.col("secrets"), mask).alias("text"))
+def with_masked_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, mask: str = "<secret>") -> DataFrame:
+    """``docs`` with each secret in ``text`` replaced by ``mask``; other columns and null texts stay."""
+    searched = _with_secrets(docs.select(F.struct(*docs.columns).alias("row"), "text"), rules)
+    text = masked(F.col("text"), F.col("secrets"), mask)
+    return searched.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
