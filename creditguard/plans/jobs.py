@@ -240,7 +240,7 @@ def credit_report_per_export(spark: SparkSession, folder: str, output: str | Non
     errors = clean.errors_of_parsed(parsed)
     sinks.append_runs(errors, f"{out}/invoice_errors", _export_run(), errors.columns)
     limit_lines = tables.limit_lines(spark, folder)
-    sinks.write_quarantine(clean.credit_limit_errors(limit_lines), f"{out}/limit_errors", "limits")
+    sinks.write_quarantine(clean.credit_limit_errors(limit_lines), f"{out}/limit_errors", s.run_id())
     invoices = clean.valid_invoices(parsed, ["export_id", "customer_id", "due_date", "amount"]).join(cut_offs, "export_id")
     detail = report.credit_report_detail(
         invoices, clean.clean_credit_limits(limit_lines), s,
@@ -260,13 +260,13 @@ def write_report(spark: SparkSession, folder: str, output: str | None = None,
     """Append a run's report rows to the report history and return the whole table.
 
     The history starts as the folder's ``report_log``, copied run by run into the
-    target table (keyed by its Import_Date) when the target is new.
+    target table under run ids of its own. An interrupted copy is made again.
     """
     s = _settings(spark, settings)
     target = output or work_folder(spark, "report-history")
-    if not sinks.table_exists(spark, target):
+    if not sinks.table_exists(spark, f"{target}/_SUCCESS"):
         existing = tables.report_log(spark, folder)
-        run_key = F.date_format(F.col("Import_Date"), "yyyyMMdd'T'HHmmssSSSSSS")
+        run_key = F.concat(F.lit("history-"), F.date_format("Import_Date", "yyyyMMdd'T'HHmmssSSSSSS"))
         sinks.append_runs(existing, target, run_key, report.REPORT_COLUMNS)
     sinks.append_report(_report(spark, folder, s), target, s.run_id())
     return sinks.read_report_table(spark, target)
