@@ -3,7 +3,8 @@
 A vector is turned by random signs and fast Hadamard transforms, three times each, and its
 hash is the axis that it then lies nearest to. A table joins three such hashes. Each vector also
 goes into the buckets of its second-nearest axes, so that neighbours meet even where an
-axis changes between them. Vectors that share a bucket are compared in double precision.
+axis changes between them. Vectors that share a bucket are compared roughly, with a bound of
+the error, and then in double precision.
 Links are never wrong; with twelve tables about one in a thousand at the threshold is missed.
 
 Large buckets are cut into chunks, and pairs of chunks are compared in tasks of their own. A
@@ -15,8 +16,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ TABLES = 12
 HASHES = 3
 KEYS = HASHES + 1
 CHUNK_ROWS = 1024
+RUN = ["bucket", "one", "other"]
+SMALL_RUN = 32
 SEED = 20
 
 
@@ -64,18 +67,73 @@ def bucket_keys(vectors: np.ndarray, tables: int = TABLES) -> np.ndarray:
     return np.stack(keys, axis=1)
 
 
-def _compare(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """Links within a chunk, or between two: how many other vectors each is linked with, and the
-    smallest one that its links lead to."""
-    bucket, one, other = rows["bucket"].iloc[0], rows["one"].iloc[0], rows["other"].iloc[0]
-    ids, copies = rows["class_id"].to_numpy(), rows["copies"].to_numpy()
-    vectors, keys = np.stack(rows["unit"]), np.stack(rows["buckets"])
-    left = np.flatnonzero(rows["chunk"] == one)
-    right = np.flatnonzero(rows["chunk"] == other)
-    a, b = np.nonzero(vectors[left] @ vectors[right].T >= cosine)
-    a, b = left[a], right[b]
-    a, b = a[ids[a] != ids[b]], b[ids[a] != ids[b]]
-    label = np.arange(len(ids))[np.argsort(np.argsort(ids))]
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Whole runs of equal ``RUN`` columns from sorted batches, and where each begins and the last ends."""
+    rest = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([rest, rows]) if rest is not None else rows
+        keys = np.stack([rows[name].to_numpy() for name in RUN])
+        starts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
+        if starts[-1]:
+            yield rows.slice(0, starts[-1]), starts
+        rest = rows.slice(starts[-1])
+    if rest is not None and len(rest):
+        yield rest, np.array([0, len(rest)])
+
+
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """A column of lists as a matrix; shorter lists are filled with zeros."""
+    lists = column.combine_chunks()
+    values, lengths = lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy()
+    table = np.zeros((len(lengths), lengths.max()), values.dtype)
+    table[np.arange(table.shape[1]) < lengths[:, None]] = values
+    return table
+
+
+def _near_pairs(rows: pa.Table, starts: np.ndarray, vectors: np.ndarray, slack: np.ndarray,
+                cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of the same run whose product and ``slack`` reach ``cosine``: those of all small
+    runs at once, then those of each large one. Runs of two chunks give pairs across them alone."""
+    chunk, two = rows["chunk"].to_numpy(), rows["one"].to_numpy() != rows["other"].to_numpy()
+
+    def wanted(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        kept = (chunk[a] != chunk[b]) == two[a]
+        return a[kept], b[kept]
+
+    sizes = np.diff(starts)
+    run, small = np.repeat(np.arange(len(sizes)), sizes), sizes <= SMALL_RUN
+    found = []
+    for step in range(1, sizes[small].max(initial=0)):
+        a = np.flatnonzero(small[run[:-step]] & (run[step:] == run[:-step]))
+        near = np.einsum("ij,ij->i", vectors[a], vectors[a + step]) + slack[a] + slack[a + step] >= cosine
+        found.append((a[near], a[near] + step))
+    if found:
+        yield wanted(*map(np.concatenate, zip(*found)))
+    for begin, end in zip(starts[:-1][~small], starts[1:][~small]):
+        own, extra = vectors[begin:end], slack[begin:end]
+        a, b = np.nonzero(np.triu(own @ own.T + extra[:, None] + extra >= cosine, 1))
+        yield wanted(a + begin, b + begin)
+
+
+def _first_meeting(a: np.ndarray, b: np.ndarray, bucket: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which pairs meet in no bucket before this one."""
+    none, own = np.iinfo(np.int64).max, np.arange(len(a))
+    table = np.argmax(keys == bucket[:, None], axis=1) // KEYS
+    for k in range(table[a].max(initial=-1) + 1):
+        part, here = keys[:, k * KEYS:(k + 1) * KEYS], a[own]
+        x, y = part[here], part[b[own]]
+        least = np.where((x[:, :, None] == y[:, None, :]).any(axis=2), x, none).min(axis=1)
+        own = own[(table[here] < k) | (least == np.where(table[here] == k, bucket[here], none))]
+    return own
+
+
+def _links(ids: np.ndarray, copies: np.ndarray, a: np.ndarray, b: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
+    """For each linked row: how many others it is linked with by the ``first`` pairs, and the smallest
+    id that its links lead to."""
+    order = np.argsort(ids, kind="stable")
+    label = np.empty(len(ids), np.int64)
+    label[order] = np.arange(len(ids))
     while True:
         lower = label.copy()
         np.minimum.at(lower, a, label[b])
@@ -83,19 +141,10 @@ def _compare(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
         if (lower == label).all():
             break
         label = lower
-    # A pair counts here if this is its first common bucket: earlier tables have none.
-    none = np.iinfo(np.int64).max
-    table, own = int(np.argmax(keys[0] == bucket)) // KEYS, np.arange(len(a))
-    for k in range(table + 1):
-        part = keys[:, k * KEYS:(k + 1) * KEYS]
-        x, y = part[a[own]], part[b[own]]
-        least = np.where((x[:, :, None] == y[:, None, :]).any(axis=2), x, none).min(axis=1)
-        own = own[least == (bucket if k == table else none)]
-    links = np.bincount(a[own], copies[b[own]], len(ids))
-    if one != other:
-        links += np.bincount(b[own], copies[a[own]], len(ids))
+    links = np.bincount(a[first], copies[b[first]], len(ids)) + np.bincount(b[first], copies[a[first]], len(ids))
     linked = np.union1d(a, b)
-    return pd.DataFrame({"class_id": ids[linked], "links": links[linked].astype(np.int64), "least": np.sort(ids)[label[linked]]})
+    return pa.RecordBatch.from_pydict(
+        {"class_id": ids[linked], "links": links[linked].astype(np.int64), "least": ids[order][label[linked]]})
 
 
 def similar_embeddings(embeddings: DataFrame, cosine: float = COSINE, tables: int = TABLES) -> DataFrame:
@@ -130,12 +179,31 @@ def similar_embeddings(embeddings: DataFrame, cosine: float = COSINE, tables: in
                 vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
                 units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
                 keys = bucket_keys(units, tables) + (int(length) << 40)
+                scale = np.abs(units).max(axis=1) / 127
+                rough = np.rint(units / scale[:, None])
+                # A product of rough vectors is off by less than the sum of both slacks.
+                slack = 1.5 * np.linalg.norm(units - rough * scale[:, None], axis=1) + 1e-5
                 yield pa.RecordBatch.from_arrays(
-                    [batch["class_id"].take(pa.array(own)), batch["copies"].take(pa.array(own)),
-                     pa.array(list(units)), pa.array(list(keys))], ["class_id", "copies", "unit", "buckets"])
+                    [batch["class_id"].take(pa.array(own)), batch["copies"].take(pa.array(own)), pa.array(list(units)),
+                     pa.array(list(keys)), pa.array(list(rough.astype(np.int8))), pa.array(scale), pa.array(slack)],
+                    ["class_id", "copies", "unit", "buckets", "rough", "scale", "slack"])
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts in _runs(batches):
+            rough = (_matrix(rows["rough"]) * rows["scale"].to_numpy()[:, None]).astype(np.float32)
+            for a, b in _near_pairs(rows, starts, rough, rows["slack"].to_numpy(), cosine):
+                yield from rows.select(["class_id", "chunk", *RUN]).take(pa.array(np.union1d(a, b))).to_batches()
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts in _runs(batches):
+            ids, copies, bucket = (rows[name].to_numpy() for name in ("class_id", "copies", "bucket"))
+            keys = _matrix(rows["buckets"])
+            for a, b in _near_pairs(rows, starts, _matrix(rows["unit"]), np.zeros(len(rows)), cosine):
+                yield _links(ids, copies, a, b, _first_meeting(a, b, bucket, keys))
 
     vectors = stored(classes.select("class_id", "copies", "values").mapInArrow(
-        hashed, "class_id long, copies long, unit array<double>, buckets array<long>"), "hashed-vectors")
+        hashed, "class_id long, copies long, unit array<double>, buckets array<long>, rough array<tinyint>, "
+        "scale double, slack double"), "hashed-vectors")
 
     # Chunks of the buckets that hold more than one vector, then every pair of chunks.
     members = vectors.select("class_id", F.explode("buckets").alias("bucket"))
@@ -144,8 +212,16 @@ def similar_embeddings(embeddings: DataFrame, cosine: float = COSINE, tables: in
     members = members.join(chunks, "bucket").withColumn("chunk", F.pmod(F.xxhash64("class_id"), F.col("chunks")).cast("int"))
     pairs = members.select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("with")).select(
         "class_id", "bucket", "chunk", F.least("chunk", "with").alias("one"), F.greatest("chunk", "with").alias("other"))
-    found = stored(pairs.join(vectors, "class_id").groupBy("bucket", "one", "other").applyInPandas(
-        lambda own: _compare(own, cosine), "class_id long, links long, least long"), "vector-links")
+
+    def in_runs(members: DataFrame, *columns: str) -> DataFrame:
+        rows = members.join(vectors.select("class_id", *columns), "class_id")
+        return rows.repartition(*RUN).sortWithinPartitions(*RUN)
+
+    # Most buckets hold vectors that met by chance: one byte a component is enough to tell.
+    pairs = in_runs(pairs, "rough", "scale", "slack").mapInArrow(
+        near, "class_id long, chunk int, bucket long, one int, other int")
+    found = stored(in_runs(pairs, "copies", "unit", "buckets").mapInArrow(
+        link, "class_id long, links long, least long"), "vector-links")
 
     links = found.groupBy("class_id").agg(F.sum("links").alias("links"))
     joined = components(found.select("class_id", "least")).withColumnRenamed("node", "class_id")
