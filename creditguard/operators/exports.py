@@ -1,10 +1,9 @@
 """Checks of the export files before a report runs: line kinds per file and lines
 delivered more than once.
 
-Both group by the exact line text within a file. ``export_file_checks`` does it
-in one pass: lines are counted per (file, text) -- a partial aggregate collapses
-repeated text before the shuffle -- each distinct text is validated once, and a
-second, much smaller aggregation sums per file.
+Both compare the exact line text within a file. ``export_file_checks`` validates each
+line where it is read and shuffles only its SHA-256 digest: lines are counted per
+(file, digest), and a second, much smaller aggregation sums per file.
 """
 
 from __future__ import annotations
@@ -30,14 +29,13 @@ def export_file_checks(files: DataFrame, lines: DataFrame, layout: InvoiceLayout
     an earlier line's text, and whether any line is invalid. Files without lines get
     zeros."""
     header = F.col("line_no") == clean.HEADER_LINE_NO
-    texts = (lines.groupBy("export_id", "line")
-             .agg(F.count("*").alias("n"), F.count_if(header).alias("headers")))
     blank = parsing.is_blank(F.col("line"))
-    data_n = F.col("n") - F.col("headers")
-    classified = texts.select(
-        "export_id", "n", "headers", data_n.alias("data_n"), blank.alias("is_blank"),
-        F.when((data_n > 0) & ~blank, _line_is_valid(layout)).alias("is_valid"),
-    )
+    texts = lines.select(
+        "export_id", F.sha2("line", 256).alias("digest"), header.alias("is_header"), blank.alias("is_blank"),
+        F.when(~blank, _line_is_valid(layout)).alias("is_valid"))
+    classified = texts.groupBy("export_id", "digest", "is_blank", "is_valid").agg(
+        F.count("*").alias("n"), F.count_if("is_header").alias("headers"),
+    ).withColumn("data_n", F.col("n") - F.col("headers"))
     data = (F.col("data_n") > 0) & ~F.col("is_blank")
     # A data line repeats when its text occurs at a smaller line_no of its file:
     # every copy after the first, and the first too when the header has that text.

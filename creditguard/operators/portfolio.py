@@ -54,17 +54,22 @@ def customers_without_limit(items: DataFrame, limits: DataFrame, settings: RunSe
         "Total_Open", "Total_Due", "Oldest_Invoice", "Blocked")
 
 
+ITEM_PARTS = 16
+
+
 def overdue_items_of_blocked(items: DataFrame, report_rows: DataFrame, today: date) -> DataFrame:
     """Dunning worklist: overdue real invoices of every blocked debtor with their age.
 
-    The blocked debtors (at most one row each) are semi-joined to the filtered items;
-    adaptive execution broadcasts them when small and otherwise splits a skewed
-    debtor's partition of items across tasks.
+    The blocked debtors are semi-joined to the filtered items. Each is repeated once per
+    part, and items are dealt to parts by their number, so that the items of one very
+    large debtor spread over ``ITEM_PARTS`` tasks where the list is too large to broadcast.
     """
     t = F.lit(today.isoformat()).cast("date")
-    blocked = report_rows.where(F.col("Blocked") == 1).select(F.col("KdNr").alias("customer_id"))
-    overdue = items.where((F.col("amount") > 0) & (F.col("due_date") <= t))
-    return overdue.join(blocked, "customer_id", "left_semi").select(
+    blocked = report_rows.where(F.col("Blocked") == 1).select(
+        F.col("KdNr").alias("customer_id"), F.explode(F.sequence(F.lit(0), F.lit(ITEM_PARTS - 1))).alias("part"))
+    overdue = items.where((F.col("amount") > 0) & (F.col("due_date") <= t)).withColumn(
+        "part", F.pmod(F.xxhash64("item_id"), F.lit(ITEM_PARTS)).cast("int"))
+    return overdue.join(blocked, ["customer_id", "part"], "left_semi").select(
         "item_id", "customer_id", "ledger", "due_date", "amount",
         F.datediff(t, F.col("due_date")).cast("int").alias("days_overdue"))
 
@@ -102,31 +107,33 @@ def _level(value, thresholds: tuple) -> "F.Column":
 def blocked_counts_by_policy(report_rows: DataFrame, grid: PolicyGrid = PolicyGrid()) -> DataFrame:
     """How many debtors each combination of thresholds would block.
 
-    One pass over the report rows and one global aggregation (partial per task, so
-    nothing is gathered but one row per task). Each row is first reduced to three
-    small levels -- how many of the grid's exhaustion, share and day thresholds it
-    exceeds; a row exceeds threshold i exactly when its level is above i, so each
-    grid point is a cheap integer condition. The single result row is unpivoted
-    into one row per grid point.
+    Each row is first reduced to three small levels: how many of the grid's exhaustion,
+    share and day thresholds it exceeds. A row exceeds threshold i exactly when its level
+    is above i, so debtors are counted once per combination of levels, and the grid is
+    computed from these few counts.
     """
     ex_t, share_t, days_t = (tuple(sorted(v)) for v in (grid.max_exhaustion, grid.max_due_share, grid.max_overdue_days))
-    levels = report_rows.select(
+    levels = report_rows.groupBy(
         _level(F.col("Credit_Limit_Exhaustion"), ex_t).alias("ex"),
         _level(F.col("Due_In_Percent_Of_Total"), share_t).alias("share"),
         _level(F.col("Oldest_Invoice"), days_t).alias("days"),
-    )
-    points = [(i, j, k) for i in range(len(ex_t)) for j in range(len(share_t)) for k in range(len(days_t))]
-    ex, share, days = F.col("ex"), F.col("share"), F.col("days")
-    counts = levels.agg(
-        F.count("*").alias("customers"),
-        *[F.count_if((ex > i) | ((days > k) & (share > j))).alias(f"blocked_{i}_{j}_{k}") for i, j, k in points])
-    entries = F.array(*[
-        F.struct(F.lit(float(ex_t[i])).alias("max_exhaustion"),
-                 F.lit(float(share_t[j])).alias("max_due_share"),
-                 F.lit(int(days_t[k])).alias("max_overdue_days"),
-                 F.col(f"blocked_{i}_{j}_{k}").alias("blocked"))
-        for i, j, k in points])
-    return counts.select(F.inline(entries), "customers")
+    ).agg(F.count("*").alias("n"))
+    # At most one entry per combination of levels; an empty report gives an empty list.
+    counts = levels.agg(F.collect_list(F.struct("ex", "share", "days", "n")).alias("groups"))
+
+    def thresholds(values: tuple, kind: str):
+        return F.lit(list(values)).cast(f"array<{kind}>")
+
+    points = (counts.select("groups", F.posexplode(thresholds(ex_t, "double")).alias("i", "max_exhaustion"))
+              .select("*", F.posexplode(thresholds(share_t, "double")).alias("j", "max_due_share"))
+              .select("*", F.posexplode(thresholds(days_t, "int")).alias("k", "max_overdue_days")))
+
+    def debtors(groups):
+        return F.aggregate(groups, F.lit(0).cast("bigint"), lambda total, group: total + group["n"])
+
+    blocked = F.filter("groups", lambda g: (g["ex"] > F.col("i")) | ((g["days"] > F.col("k")) & (g["share"] > F.col("j"))))
+    return points.select("max_exhaustion", "max_due_share", "max_overdue_days",
+                         debtors(blocked).alias("blocked"), debtors(F.col("groups")).alias("customers"))
 
 
 def receivables_aging(items: DataFrame, today: date) -> DataFrame:
