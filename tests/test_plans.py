@@ -26,3 +26,19 @@ def test_dunning_list_pushes_filters_to_the_scan(spark, sf001):
     rows = report.credit_report(items, tables.credit_limits(spark, sf001), settings)
     plan = _formatted_plan(portfolio.overdue_items_of_blocked(items, rows, settings.today))
     assert "PushedFilters: [IsNotNull(amount), IsNotNull(due_date), GreaterThan(amount,0.00)" in plan
+
+
+def test_a_large_debtor_is_spread_over_tasks(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.createDataFrame([(100007, 1)], "KdNr long, Blocked int")
+        plan = _formatted_plan(portfolio.overdue_items_of_blocked(tables.open_items(spark, sf001), rows, RunSettings().today))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("hashpartitioning(customer_id") == 2 and plan.count(", part#") >= 2
+
+
+def test_an_empty_report_has_a_row_for_each_policy(spark):
+    rows = spark.createDataFrame([], "Credit_Limit_Exhaustion double, Due_In_Percent_Of_Total double, Oldest_Invoice int")
+    counts = portfolio.blocked_counts_by_policy(rows).collect()
+    assert len(counts) == 80 and all(row["blocked"] == row["customers"] == 0 for row in counts)
