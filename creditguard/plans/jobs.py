@@ -230,7 +230,8 @@ def credit_report_per_export(spark: SparkSession, folder: str, output: str | Non
 
     All files are computed in one job: the run key (export file and its cut-off)
     joins the grouping key, and each row's ``today`` is its file's cut-off date.
-    Each file's rows are appended as their own run.
+    The rows are told apart by ``export_id``. A repeated run replaces all its rows, also those
+    of files that have no valid or no invalid lines any more.
     """
     s = _settings(spark, settings)
     out = output or work_folder(spark, "credit-report-per-export")
@@ -238,7 +239,7 @@ def credit_report_per_export(spark: SparkSession, folder: str, output: str | Non
     lines = tables.export_lines(spark, folder)
     parsed = clean.parse_invoice_lines(lines, layout or InvoiceLayout())
     errors = clean.errors_of_parsed(parsed)
-    sinks.append_runs(errors, f"{out}/invoice_errors", _export_run(), errors.columns)
+    sinks.write_quarantine(errors, f"{out}/invoice_errors", s.run_id())
     limit_lines = tables.limit_lines(spark, folder)
     sinks.write_quarantine(clean.credit_limit_errors(limit_lines), f"{out}/limit_errors", s.run_id())
     invoices = clean.valid_invoices(parsed, ["export_id", "customer_id", "due_date", "amount"]).join(cut_offs, "export_id")
@@ -247,12 +248,8 @@ def credit_report_per_export(spark: SparkSession, folder: str, output: str | Non
         keys=["export_id", "exported_at", "customer_id"],
         today=F.to_date(F.col("exported_at")), as_of=F.col("exported_at"))
     columns = ["export_id", *report.REPORT_COLUMNS]
-    sinks.append_runs(detail, f"{out}/report", _export_run(), columns)
-    return sinks.read_runs(spark, f"{out}/report", detail.select(*columns).schema)
-
-
-def _export_run():
-    return F.concat(F.lit("export-"), F.col("export_id").cast("string"))
+    sinks.append_run(detail, f"{out}/report", s.run_id(), columns)
+    return sinks.read_runs(spark, f"{out}/report", detail.select(*columns).schema, s.run_id())
 
 
 def write_report(spark: SparkSession, folder: str, output: str | None = None,

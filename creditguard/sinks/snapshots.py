@@ -1,0 +1,41 @@
+"""Tables that are replaced as a whole, again and again, such as a stream's results.
+
+A table has two folders. A new version overwrites the folder of the version before the
+last, so the last one stays readable until the new one is complete, and neither the
+number of folders nor the work of a write grows with the number of versions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from creditguard.sinks.tables import table_exists
+
+VERSION_COLUMN = "snapshot_version"
+
+
+def newest_version(spark: SparkSession, path: str) -> int:
+    """The number of the last complete version that has rows; 0 if there is none."""
+    found = [0]
+    for folder in (f"{path}/even", f"{path}/odd"):
+        if table_exists(spark, f"{folder}/_SUCCESS"):
+            row = spark.read.schema(StructType([StructField(VERSION_COLUMN, LongType())])).parquet(folder).first()
+            found += [row[0]] if row else []
+    return max(found)
+
+
+def _folder(path: str, version: int) -> str:
+    return f"{path}/{'odd' if version % 2 else 'even'}"
+
+
+def write_snapshot(rows: DataFrame, path: str, version: int) -> None:
+    """Make ``rows`` the table's version ``version``, one above its newest."""
+    rows.withColumn(VERSION_COLUMN, F.lit(version).cast("long")).write.mode("overwrite").parquet(_folder(path, version))
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of the newest version; none if nothing was written yet."""
+    version = newest_version(spark, path)
+    return spark.read.schema(schema).parquet(_folder(path, version)) if version else spark.createDataFrame([], schema)

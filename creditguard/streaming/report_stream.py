@@ -6,37 +6,33 @@ Design, shared by the three streams:
 * The source is a file stream over a table's Parquet files; new files are new
   rows. Progress (source offsets) and operator state live in the checkpoint
   folder, so a stopped query resumes where it left off.
-* Per-debtor totals and the latest limit are *streaming aggregations*: Spark keeps
-  the running sums, the oldest positive due date and the highest ``line_no`` per
-  debtor in its state store, so each micro-batch only touches the debtors it
-  saw. Sums and minimums do not depend on arrival order, so late rows and any
-  cut of the stream into batches give the same totals, and nothing is dropped
-  for being late (there is no watermark).
-* Every micro-batch writes the rows it changed into its own ``batch_id=<n>``
-  folder with overwrite. A batch that is re-run after a failure therefore
-  replaces its earlier attempt: each row is written exactly once.
-* The changed rows of a batch also go into a current table holding one current
-  row per key: each batch adds a version of the hash buckets it touched
-  (``sinks.tables.upsert_by_key``); nothing older is removed.
-* Alerts on Blocked flips are a second streaming query that reads the report's
-  rows log as its source, so each stage keeps its own checkpoint.
+* Totals per debtor and due date, and the latest limit per debtor, are *streaming
+  aggregations*: Spark keeps them in its state store. They depend neither on the
+  arrival order nor on the run time, and nothing is dropped for being late (there
+  is no watermark).
+* Each batch replaces the current report or limits as a whole
+  (``sinks.snapshots``), because a new limit or a later run time can change any
+  debtor's row. Its work grows with the number of debtors and due dates, not with
+  the number of items or of past batches.
+* Alerts are the differences between one report and the next.
+* Export lines keep no state: every micro-batch writes its rows into its own
+  ``batch_id=<n>`` folder with overwrite, so a repeated batch replaces its rows.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField, StructType,
+from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
 from creditguard.config import RunSettings
 from creditguard.operators import clean, measures
 from creditguard.operators.limits import latest_credit_limit
 from creditguard.operators.report import REPORT_COLUMNS, report_from_sums
+from creditguard.sinks import snapshots
 from creditguard.sinks import tables as sinks
 from creditguard.sources.tables import SCHEMAS
 
@@ -65,135 +61,79 @@ def _start(stream: DataFrame, mode: str, handler, checkpoint: str, available_now
     return writer.start()
 
 
-# --- the credit report ----------------------------------------------------------------------
-
-def start_credit_report_stream(items: DataFrame, limits: DataFrame, settings: RunSettings, output: str,
-                               checkpoint: str, available_now: bool = True, buckets: int = 64) -> StreamingQuery:
-    """Maintain the report while open items stream in.
-
-    ``limits`` (credit-limit assignments) is read whole at every batch, so a new
-    assignment applies from the next batch on. Each batch appends the changed
-    debtors' report rows to the change log ``output/rows`` and upserts them into
-    the current report ``output/current`` (one row per debtor, ``buckets`` hash
-    buckets; size it so a bucket holds a few hundred MB at most).
-    """
-    sums = items.groupBy("customer_id").agg(*measures.measure_aggregates(settings.today_column()))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_credit_limit(limits).select("customer_id", F.col("credit_limit").alias("latest_limit"))
-        rows = report_from_sums(batch, latest, settings).select(*REPORT_COLUMNS)
-        _write_batch(rows, f"{output}/rows", batch_id)
-        changed = read_batch(batch.sparkSession, f"{output}/rows", batch_id, sinks.REPORT_SCHEMA)
-        sinks.upsert_by_key(changed, f"{output}/current", "KdNr", buckets, batch_id)
-
-    return _start(sums, "update", handle, checkpoint, available_now)
-
-
-def read_batch(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
-    """The rows one batch wrote to a batch-keyed log."""
-    return spark.read.schema(schema).parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
-
-
-def current_report(spark: SparkSession, output: str) -> DataFrame:
-    """The current report: one row per debtor."""
-    return sinks.read_keyed_table(spark, f"{output}/current", sinks.REPORT_SCHEMA).select(*REPORT_COLUMNS)
-
-
-# --- alerts on Blocked flips ------------------------------------------------------------------
+# --- the credit report and its alerts --------------------------------------------------------
 
+TOTALS_SCHEMA = StructType([
+    StructField("customer_id", LongType()),
+    StructField("due_date", DateType()),
+    StructField("open_amount", DecimalType(28, 2)),
+    StructField("invoiced", DecimalType(28, 2)),
+])
 ALERT_SCHEMA = StructType([
     StructField("KdNr", LongType()),
     StructField("previous_blocked", IntegerType()),
     StructField("current_blocked", IntegerType()),
     StructField("alert", StringType()),
     StructField("Import_Date", TimestampNTZType()),
-    StructField("report_batch", LongType()),
-])
-_FLAG_STATE = StructType([
-    StructField("debtors", ArrayType(LongType())),
-    StructField("blocked", ArrayType(IntegerType())),
-    StructField("seen", ArrayType(LongType())),
+    StructField("report_version", LongType()),
 ])
 
 
-def _flip_tracker(batch_column: str, columns: list[str]):
-    """The state function of the alert stream, built here so that it is shipped to
-    the Python workers by value (they need pandas, not this package).
+def start_credit_report_stream(items: DataFrame, limits: DataFrame, settings: RunSettings, output: str,
+                               checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Maintain the report while open items stream in.
 
-    One call handles one hash bucket of debtors: the new report rows of all its
-    debtors are merged with the bucket's state (last Blocked flag and last batch
-    seen per debtor) using vectorised pandas operations.
+    Every batch publishes the report of all debtors, with ``limits`` (credit-limit assignments)
+    read whole. A resumed stream first publishes the report of the items seen so far, so a
+    later run time and changed limits also reach debtors without new items.
     """
+    spark = items.sparkSession
 
-    def track_flips(key, frames, state):
-        """Emit an alert for every report row whose Blocked flag differs from the
-        debtor's previous one (a debtor seen for the first time counts as
-        previously not blocked); rows of batches already seen are skipped."""
-        rows = pd.concat(list(frames), ignore_index=True)[["KdNr", "Blocked", batch_column, "Import_Date"]]
-        if state.exists:
-            debtors, blocked, seen = state.get
-            known = pd.DataFrame({"KdNr": pd.Series(debtors, dtype="int64"),
-                                  "last": pd.Series(blocked, dtype="int64"),
-                                  "seen": pd.Series(seen, dtype="int64")})
-        else:
-            known = pd.DataFrame({"KdNr": pd.Series(dtype="int64"), "last": pd.Series(dtype="int64"),
-                                  "seen": pd.Series(dtype="int64")})
-        merged = rows.merge(known, on="KdNr", how="left")
-        merged = merged[merged[batch_column] > merged["seen"].fillna(-1)]
-        merged = merged.sort_values(["KdNr", batch_column], kind="stable")
-        previous = merged.groupby("KdNr")["Blocked"].shift(1)
-        previous = previous.fillna(merged["last"]).fillna(0).astype("int64")
-        flipped = merged["Blocked"].astype("int64") != previous
-        alerts = pd.DataFrame({
-            columns[0]: merged["KdNr"][flipped],
-            columns[1]: previous[flipped],
-            columns[2]: merged["Blocked"][flipped].astype("int64"),
-            columns[3]: merged["Blocked"][flipped].map(lambda b: "blocked" if b == 1 else "released"),
-            columns[4]: merged["Import_Date"][flipped],
-            columns[5]: merged[batch_column][flipped].astype("int64"),
-        })
-        latest = merged.groupby("KdNr").tail(1)
-        kept = known[~known["KdNr"].isin(latest["KdNr"])]
-        updated = pd.concat([kept, pd.DataFrame({"KdNr": latest["KdNr"], "last": latest["Blocked"],
-                                                 "seen": latest[batch_column]})], ignore_index=True)
-        state.update((updated["KdNr"].astype("int64").tolist(), updated["last"].astype("int64").tolist(),
-                      updated["seen"].astype("int64").tolist()))
-        if len(alerts):
-            yield alerts
-
-    return track_flips
-
-
-def start_blocked_alerts_stream(spark: SparkSession, report_output: str, output: str, checkpoint: str,
-                                available_now: bool = True, buckets: int = 64) -> StreamingQuery:
-    """Raise an alert whenever a debtor's Blocked flag flips in the report rows that
-    ``start_credit_report_stream`` writes to ``report_output``.
-
-    The rows log is read as a file stream; the last flag per debtor lives in the
-    state store, grouped into ``buckets`` hash buckets of debtors so that each
-    Python call updates a whole bucket at once. A debtor has at most one row per
-    report batch, so no group grows with the number of open items; size
-    ``buckets`` so that a bucket holds some thousands of debtors, and keep it
-    fixed for a checkpoint.
-    """
-    rows_schema = StructType([*sinks.REPORT_SCHEMA.fields, StructField(BATCH_COLUMN, LongType())])
-    rows = (spark.readStream.schema(rows_schema).option("ignoreMissingFiles", "true")
-            .parquet(f"{report_output}/rows"))
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64("KdNr"), F.lit(buckets)).cast("int"))
-    tracker = _flip_tracker(BATCH_COLUMN, [f.name for f in ALERT_SCHEMA.fields])
-    alerts = bucketed.groupBy("_bucket").applyInPandasWithState(
-        tracker, ALERT_SCHEMA, _FLAG_STATE, "append", GroupStateTimeout.NoTimeout)
+    def publish(totals: DataFrame) -> None:
+        latest = latest_credit_limit(limits).select("customer_id", F.col("credit_limit").alias("latest_limit"))
+        sums = measures.sums_of_dated_totals(totals, settings.today_column())
+        publish_report(report_from_sums(sums, latest, settings).select(*REPORT_COLUMNS), output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, output, batch_id)
+        path = f"{output}/totals"
+        snapshots.write_snapshot(batch, path, snapshots.newest_version(batch.sparkSession, path) + 1)
+        publish(snapshots.read_snapshot(batch.sparkSession, path, TOTALS_SCHEMA))
+
+    if snapshots.newest_version(spark, f"{output}/totals"):
+        publish(snapshots.read_snapshot(spark, f"{output}/totals", TOTALS_SCHEMA))
+    return _start(measures.dated_totals(items), "complete", handle, checkpoint, available_now)
+
 
-    return _start(alerts, "append", handle, checkpoint, available_now)
+def publish_report(rows: DataFrame, output: str) -> None:
+    """Replace the current report by ``rows`` and store an alert for each debtor whose Blocked
+    flag differs from the report before (a new debtor counts as not blocked before).
+
+    The alerts are written first, under the number of the new report. If the run breaks off
+    between the two, its retry compares with the same old report and replaces the alerts.
+    """
+    spark = rows.sparkSession
+    version = snapshots.newest_version(spark, f"{output}/report") + 1
+    before = current_report(spark, output).select("KdNr", F.col("Blocked").alias("previous"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        previous = F.coalesce("previous", F.lit(0))
+        alerts = rows.join(before, "KdNr", "left").where(F.col("Blocked") != previous).select(
+            "KdNr", previous.alias("previous_blocked"), F.col("Blocked").alias("current_blocked"),
+            F.when(F.col("Blocked") == 1, "blocked").otherwise("released").alias("alert"), "Import_Date")
+        alerts.write.mode("overwrite").parquet(f"{output}/alerts/report_version={version}")
+        snapshots.write_snapshot(rows, f"{output}/report", version)
+    finally:
+        rows.unpersist()
+
+
+def current_report(spark: SparkSession, output: str) -> DataFrame:
+    """The current report: one row per debtor."""
+    return snapshots.read_snapshot(spark, f"{output}/report", sinks.REPORT_SCHEMA)
 
 
 def blocked_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """Every Blocked flip detected so far."""
-    schema = StructType([*ALERT_SCHEMA.fields, StructField(BATCH_COLUMN, LongType())])
-    return spark.read.schema(schema).parquet(output).drop(BATCH_COLUMN)
+    """Every flip of Blocked from one published report to the next."""
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{output}/alerts")
 
 
 # --- credit limits ------------------------------------------------------------------------------
@@ -206,24 +146,20 @@ LIMIT_SCHEMA = StructType([StructField("customer_id", LongType()), StructField("
 
 
 def start_latest_limits_stream(limits: DataFrame, output: str, checkpoint: str,
-                               available_now: bool = True, buckets: int = 64) -> StreamingQuery:
+                               available_now: bool = True) -> StreamingQuery:
     """Maintain the latest limit per debtor (highest ``line_no``) while assignments
-    stream in, in any order; an older line arriving late changes nothing. The
-    state store keeps the highest line per debtor; each batch upserts the debtors
-    it changed into ``output/current`` (one row per debtor)."""
-    latest = latest_credit_limit(limits)
-
+    stream in, in any order; an older line arriving late changes nothing."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select(*LIMIT_COLUMNS), f"{output}/rows", batch_id)
-        changed = read_batch(batch.sparkSession, f"{output}/rows", batch_id, LIMIT_SCHEMA)
-        sinks.upsert_by_key(changed, f"{output}/current", "customer_id", buckets, batch_id)
+        path = f"{output}/current"
+        version = snapshots.newest_version(batch.sparkSession, path) + 1
+        snapshots.write_snapshot(batch.select(*LIMIT_COLUMNS), path, version)
 
-    return _start(latest, "update", handle, checkpoint, available_now)
+    return _start(latest_credit_limit(limits), "complete", handle, checkpoint, available_now)
 
 
 def current_limits(spark: SparkSession, output: str) -> DataFrame:
     """The current limits: one row per debtor."""
-    return sinks.read_keyed_table(spark, f"{output}/current", LIMIT_SCHEMA).select(*LIMIT_COLUMNS)
+    return snapshots.read_snapshot(spark, f"{output}/current", LIMIT_SCHEMA)
 
 
 # --- export lines -------------------------------------------------------------------------------

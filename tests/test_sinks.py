@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from creditguard.config import RunSettings
 from creditguard.operators import history, report
 from creditguard.plans import jobs
+from creditguard.sinks import snapshots
 from creditguard.sinks import tables as sinks
 from creditguard.sources.tables import CREDIT_LIMITS, OPEN_ITEMS, SCHEMAS
 
@@ -74,7 +75,10 @@ def test_jdbc_append_to_embedded_derby(spark, scratch):
     db = os.path.join(scratch, "derby-report")
     url = f"jdbc:derby:{db};create=true"
     rows = _report(spark)
-    sinks.write_report_jdbc(rows, url, "CREDIT_REPORT", driver="org.apache.derby.jdbc.EmbeddedDriver")
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    sinks.write_report_jdbc(rows.where("KdNr > 4"), url, "CREDIT_REPORT", driver=driver)
+    for _ in range(2):  # the first completes a write that broke off, the second repeats it
+        sinks.write_report_jdbc(rows, url, "CREDIT_REPORT", driver=driver)
     back = (spark.read.format("jdbc").option("url", url).option("dbtable", "CREDIT_REPORT")
             .option("driver", "org.apache.derby.jdbc.EmbeddedDriver").load())
     assert back.count() == 10
@@ -110,19 +114,13 @@ def test_blocked_duration_against_brute_force(spark):
     assert got == expected
 
 
-def test_upsert_by_key_replaces_and_keeps(spark, scratch):
-    schema = "k bigint, v string"
+def test_a_broken_write_leaves_the_last_snapshot_readable(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
     table = f"{scratch}/current"
-    first = spark.createDataFrame([(i, f"a{i}") for i in range(100)], schema)
-    sinks.upsert_by_key(first, table, "k", 8, 0)
-    second = spark.createDataFrame([(5, "b5"), (50, "b50"), (500, "b500")], schema)
-    sinks.upsert_by_key(second, table, "k", 8, 1)
-    sinks.upsert_by_key(second, table, "k", 8, 1)
-    sinks.upsert_by_key(spark.createDataFrame([(6, "c6")], schema), table, "k", 8, 2)
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-    got = dict(sinks.read_keyed_table(spark, table, StructType([StructField("k", LongType()),
-                                                                 StructField("v", StringType())])).collect())
-    expected = {i: f"a{i}" for i in range(100)}
-    expected.update({5: "b5", 50: "b50", 500: "b500", 6: "c6"})
-    assert got == expected
+    assert snapshots.read_snapshot(spark, table, rows.schema).count() == 0
+    for version in (1, 2, 3):
+        assert snapshots.newest_version(spark, table) == version - 1
+        snapshots.write_snapshot(rows.withColumn("v", F.lit(str(version))), table, version)
+    os.remove(f"{table}/odd/_SUCCESS")
+    assert {r.v for r in snapshots.read_snapshot(spark, table, rows.schema).collect()} == {"2"}
+    assert sorted(os.listdir(table)) == ["even", "odd"]

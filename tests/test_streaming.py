@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -53,20 +54,35 @@ def test_report_stream_survives_restart_and_batch_cuts(spark, sf001, scratch):
     current = stream_jobs.stream_credit_report(spark, folder, output=out, max_files_per_trigger=1)
     batch = report.credit_report(tables.open_items(spark, sf001), tables.credit_limits(spark, sf001), RunSettings())
     _same(current, batch)
+    # Alerts take turns for each debtor, begin with a block, and end with its current flag.
     alerts = stream_jobs.stream_blocked_alerts(spark, folder, output=out, max_files_per_trigger=1)
-    # The alerts are exactly the flips of Blocked along each debtor's rows, in batch order.
-    rows = spark.read.parquet(f"{out}/rows")
-    by_debtor = Window.partitionBy("KdNr").orderBy("batch_id")
-    flips = (rows.select("KdNr", "Blocked", "batch_id",
-                         F.coalesce(F.lag("Blocked").over(by_debtor), F.lit(0)).alias("previous"))
-             .where(F.col("Blocked") != F.col("previous"))
-             .select("KdNr", F.col("previous").alias("previous_blocked"), F.col("Blocked").alias("current_blocked"),
-                     F.col("batch_id").cast("bigint").alias("report_batch")))
-    _same(alerts.select("KdNr", "previous_blocked", "current_blocked", "report_batch"), flips)
-    # Every currently blocked debtor was announced, and its last alert says so.
-    last = alerts.groupBy("KdNr").agg(F.max_by("current_blocked", "report_batch").alias("b"))
-    blocked = batch.where("Blocked = 1").select("KdNr")
-    assert blocked.join(last.where("b = 1"), "KdNr", "left_anti").count() == 0
+    by_debtor = Window.partitionBy("KdNr").orderBy("report_version")
+    wrong = alerts.withColumn("before", F.coalesce(F.lag("current_blocked").over(by_debtor), F.lit(0))).where(
+        "previous_blocked <> before or current_blocked = before or alert <> if(current_blocked = 1, 'blocked', 'released')")
+    assert wrong.count() == 0
+    last = alerts.groupBy("KdNr").agg(F.max_by("current_blocked", "report_version").alias("Blocked"))
+    _same(last.where("Blocked = 1").select("KdNr"), batch.where("Blocked = 1").select("KdNr"))
+
+
+def test_resumed_stream_takes_a_later_day_and_new_limits(spark, scratch):
+    """Debtor 1's item falls due, debtor 2's limit rises and debtor 3's falls; no item is new."""
+    day = dt.date(2026, 6, 30)
+    items = spark.createDataFrame([(1, 1, day + dt.timedelta(days=5), 100), (2, 2, day + dt.timedelta(days=60), 900),
+                                   (3, 3, day + dt.timedelta(days=60), 900), (4, 3, day, -50)],
+                                  "item_id long, customer_id long, due_date date, amount long")
+    items = items.withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    items.write.parquet(f"{scratch}/open_items.parquet")
+    stream = spark.readStream.schema(items.schema).parquet(f"{scratch}/open_items.parquet")
+    runs = [(dt.datetime(2026, 6, 30, 12), [(1, 1000, 1), (2, 100, 2), (3, 1000, 3)]),
+            (dt.datetime(2026, 8, 20, 12), [(1, 1000, 1), (2, 100, 2), (3, 1000, 3), (2, 5000, 4), (3, 100, 5)])]
+    for as_of, lines in runs:
+        given = spark.createDataFrame(lines, "customer_id long, credit_limit long, line_no long")
+        settings = RunSettings(as_of=as_of)
+        rs.start_credit_report_stream(stream, given, settings, f"{scratch}/out", f"{scratch}/progress").awaitTermination()
+        _same(rs.current_report(spark, f"{scratch}/out"), report.credit_report(items, given, settings))
+    alerts = rs.blocked_alerts(spark, f"{scratch}/out")
+    found = {(r.KdNr, r.alert, r.report_version) for r in alerts.collect()}
+    assert found == {(2, "blocked", 1), (1, "blocked", 2), (2, "released", 2), (3, "blocked", 2)}
 
 
 def test_latest_limits_stream_any_order(spark, sf001, scratch):
