@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--jdbc-table")
     files.add_argument("--jdbc-user")
     files.add_argument("--jdbc-password-env", help="name of the environment variable holding the password")
+    files.add_argument("--jdbc-connections", type=int, default=8, help="most connections of the SQL append")
     files.add_argument("--jdbc-driver")
     return parser
 
@@ -93,7 +94,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.jdbc_url:
         password = os.environ.get(args.jdbc_password_env) if args.jdbc_password_env else None
         sinks.write_report_jdbc(result, args.jdbc_url, args.jdbc_table or "credit_report", user=args.jdbc_user,
-                                password=password, driver=args.jdbc_driver)
+                                password=password, driver=args.jdbc_driver,
+                                num_partitions=args.jdbc_connections)
     print(f"credit report: {result.count()} rows, {result.where('Blocked = 1').count()} blocked")
     return 0
 
