@@ -8,7 +8,6 @@ return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditguard.llm import language, mixing, packing, secrets, similar_documents
 from creditguard.llm.storage import stored
@@ -16,12 +15,8 @@ from creditguard.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents written in a known language and correct ``lang``; texts without letters go."""
-    field = language.train_field(docs.where(~language.held_out()))
-    found = language.label_languages(docs, field).where(F.col("lang_pred") != language.UNDETERMINED)
-    found = found.select(F.col("doc_id").alias("labelled_id"), "lang_pred").dropDuplicates(["labelled_id"])
-    rows = docs.join(found, docs["doc_id"].eqNullSafe(found["labelled_id"]))
-    return rows.select(*[F.col("lang_pred").alias("lang") if c == "lang" else docs[c] for c in docs.columns])
+    """Correct ``lang`` by what all documents show of each language; texts without letters go."""
+    return language.with_languages(docs, language.train_field(docs))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,8 +7,8 @@ between languages is split where the evidence turns. The forward-backward algori
 the probability of each label for each word; a document has the language with the highest
 mean over its words.
 
-The field is trained on the driver from a bounded sample of labelled documents, cut and
-joined to sequences that switch languages, so that transitions can be learned.
+The field is trained on the driver from a bounded sample of the documents of each language,
+cut and joined to sequences that switch languages, so that transitions can be learned.
 """
 
 from __future__ import annotations
@@ -19,15 +19,17 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from creditguard.llm.encoding import pieces
 from creditguard.llm.storage import share_package
 from creditguard.sources.tables import read_table
 
 UNDETERMINED = "und"
-TRAINING_ROWS = 1500
+LETTER = r"\p{L}"
+TRAINING_ROWS = 400
 TRAINING_CHARS = 20_000
 FEATURES = 1 << 18
 SEQUENCE_WORDS = 64
@@ -70,8 +72,11 @@ class LanguageField:
     transitions: np.ndarray
 
     def evidence(self, words: list[str]) -> np.ndarray:
-        features, starts = word_features(words)
-        return np.add.reduceat(self.weights[features], starts, axis=0)
+        found, size = [], max(1, 400_000 // len(self.languages))
+        for begin in range(0, len(words), size):
+            features, starts = word_features(words[begin:begin + size])
+            found.append(np.add.reduceat(self.weights[features], starts, axis=0))
+        return np.concatenate(found)
 
     def label(self, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Forward-backward over sequences (sequence, word, language): the probability of each
@@ -88,8 +93,12 @@ class LanguageField:
             backward[:, k] = now / now.sum(axis=1, keepdims=True)
         labels = forward * backward
         labels /= labels.sum(axis=2, keepdims=True)
-        pairs = forward[:, :-1, :, None] * step * (emitted * backward)[:, 1:, None, :] if length > 1 else np.zeros((1, 1, 1, 1))
-        return labels, pairs
+        # Summed as a product of matrices: a table of all pairs at each word would grow with
+        # the square of the number of languages.
+        before, after = forward[:, :-1], (emitted * backward)[:, 1:]
+        after = after / ((before @ step) * after).sum(axis=2, keepdims=True)
+        size = len(self.languages)
+        return labels, step * (before.reshape(-1, size).T @ after.reshape(-1, size))
 
     @classmethod
     def train(cls, texts: list[str], langs: list[str], steps: int = 120, batch: int = 96, rate: float = 0.3) -> LanguageField:
@@ -116,7 +125,7 @@ class LanguageField:
             unique, place = np.unique(chosen, return_inverse=True)
             features, starts = word_features([vocabulary[k] for k in unique])
             evidence = np.add.reduceat(field.weights[features], starts, axis=0)[place.reshape(chosen.shape)]
-            labels, pairs = field.label(evidence.astype(np.float64))
+            labels, expected = field.label(evidence.astype(np.float64))
             error = np.eye(len(languages))[truth] - labels
             by_word = np.zeros((len(unique), len(languages)))
             np.add.at(by_word, place.reshape(-1), error.reshape(-1, len(languages)))
@@ -125,7 +134,6 @@ class LanguageField:
             np.add.at(gradient, features, np.repeat(by_word, lengths, axis=0).astype(np.float32))
             seen += (gradient ** 2).sum(axis=1, keepdims=True)
             field.weights += rate * gradient / np.sqrt(seen)
-            expected = (pairs / pairs.sum(axis=(2, 3), keepdims=True)).sum(axis=(0, 1))
             found = np.zeros_like(expected)
             np.add.at(found, (truth[:, :-1].ravel(), truth[:, 1:].ravel()), 1)
             field.transitions += rate * (found - expected) / truth.size * 10
@@ -163,8 +171,9 @@ class WordLabeller:
             at += count * SEQUENCE_WORDS
         owner = np.repeat(np.arange(len(texts)), sequences)
         sums, words = np.zeros((len(texts), len(self.field.languages))), np.zeros(len(texts))
-        for begin in range(0, len(numbers), 2048):
-            part, own = numbers[begin:begin + 2048], owner[begin:begin + 2048]
+        size = max(1, min(2048, 32_768 // len(self.field.languages)))
+        for begin in range(0, len(numbers), size):
+            part, own = numbers[begin:begin + size], owner[begin:begin + size]
             labels, _ = self.field.label(self.evidence[part])
             known = part > 0
             np.add.at(sums, own, (labels * known[:, :, None]).sum(axis=1))
@@ -188,11 +197,34 @@ def _portions(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
 
 
 def train_field(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageField:
-    """Train on ``training_rows`` rows of ``docs``, chosen by the hash of their ``doc_id`` among those
-    with a ``lang`` and a text of at most ``TRAINING_CHARS`` characters."""
-    usable = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, TRAINING_CHARS))
-    sample = usable.select("text", "lang", F.xxhash64("doc_id").alias("order")).orderBy("order", "text").limit(training_rows).collect()
-    return LanguageField.train([row["text"] for row in sample], [row["lang"] for row in sample])
+    """Train on ``training_rows`` rows of each ``lang`` in ``docs``, or all if it has fewer, chosen by hash
+    among those whose ``text`` has letters. Of a long text, ``TRAINING_CHARS`` characters from its
+    first letter on are used. Equal rows count once."""
+    usable = docs.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(LETTER)).select(
+        "lang", "text", F.xxhash64("doc_id", "text").alias("order"))
+    # Large languages are thinned out to a few times the rows before these are ordered.
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("order").alias("texts"))  # one row per language
+    few = F.pmod("order", F.lit(1 << 30)) * F.col("texts") < (4 * training_rows << 30)
+    passage = F.substring(F.regexp_replace("text", r"\A\P{L}++", ""), 1, TRAINING_CHARS)
+    sample = usable.join(F.broadcast(sizes), "lang").where(few).groupBy("lang", "order").agg(F.first(passage).alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    rows = sample.withColumn("place", place).where(F.col("place") <= training_rows).orderBy("lang", "place").collect()
+    return LanguageField.train([row["text"] for row in rows], [row["lang"] for row in rows])
+
+
+def _found(labeller: WordLabeller, texts: list[str | None]) -> tuple[pa.Array, pa.Array]:
+    """The language and score of each text."""
+    names = np.array([*labeller.field.languages, UNDETERMINED], dtype=object)
+    sums, words = np.zeros((len(texts), len(names) - 1)), np.zeros(len(texts))
+    if len(names) > 1:
+        for rows, portion in _portions(texts):
+            own, count = labeller.sums(portion)
+            np.add.at(sums, rows, own)
+            np.add.at(words, rows, count)
+    known = words > 0
+    best = np.where(known, sums.argmax(axis=1) if len(names) > 1 else 0, len(names) - 1)
+    score = np.where(known, sums.max(axis=1, initial=0) / np.maximum(words, 1), 0.0)
+    return pa.array(names[best], pa.string()), pa.array(np.minimum(score, 1.0))
 
 
 def label_languages(docs: DataFrame, field: LanguageField) -> DataFrame:
@@ -206,25 +238,33 @@ def label_languages(docs: DataFrame, field: LanguageField) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller = WordLabeller(shared.value)
-        names = np.array([*shared.value.languages, UNDETERMINED], dtype=object)
         for batch in batches:
-            sums, words = np.zeros((len(batch), len(names) - 1)), np.zeros(len(batch))
-            if len(names) > 1:
-                for rows, texts in _portions(batch["text"].to_pylist()):
-                    own, count = labeller.sums(texts)
-                    np.add.at(sums, rows, own)
-                    np.add.at(words, rows, count)
-            known = words > 0
-            best = np.where(known, sums.argmax(axis=1) if len(names) > 1 else 0, len(names) - 1)
-            score = np.where(known, sums.max(axis=1, initial=0) / np.maximum(words, 1), 0.0)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(names[best], pa.string()), pa.array(np.minimum(score, 1.0))],
-                ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *_found(labeller, batch["text"].to_pylist())],
+                                             ["doc_id", "lang_pred", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(label, f"doc_id {kind}, lang_pred string, score double")
 
 
+def with_languages(docs: DataFrame, field: LanguageField) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` has letters, each with the language of its own text as ``lang``.
+    Other columns stay, and so does ``lang`` if nothing was learned."""
+    if not field.languages:
+        return docs.where(F.col("text").rlike(LETTER))
+    share_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(field)  # a fixed number of features
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labeller = WordLabeller(shared.value)
+        for batch in batches:
+            found, _ = _found(labeller, batch["text"].to_pylist())
+            names = batch.schema.names
+            yield pa.RecordBatch.from_arrays([found if name == "lang" else batch[name] for name in names], names)
+
+    schema = StructType([StructField("lang", StringType()) if f.name == "lang" else f for f in docs.schema])
+    return docs.mapInArrow(label, schema).where(F.col("lang") != UNDETERMINED)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """A fixed quarter of the documents, never used for training."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
