@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditguard.llm.running import with_running_total
-from creditguard.llm.storage import stored
+from creditguard.llm.storage import ROW_KEY, stored, with_row_key
 from creditguard.sources.tables import read_table
 
 BLOCK_WORDS = 1024
@@ -34,10 +34,10 @@ STEP = 1_327_217_885
 CELLS = 4096
 
 
-def sized_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size`` (words of the text; 0 for a null one)."""
+def sized_documents(docs: DataFrame, *others: Column) -> DataFrame:
+    """``doc_id``, ``source``, ``size`` (words of the text; 0 for a null one) and ``others``."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.select("doc_id", F.col("source").cast("string").alias("source"), size.alias("size"))
+    return docs.select("doc_id", F.col("source").cast("string").alias("source"), size.alias("size"), *others)
 
 
 def source_targets(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -108,13 +108,15 @@ def mix(sized: DataFrame, sources: DataFrame, block_words: int = BLOCK_WORDS, se
     ``size``, ``row`` (tells repeated documents apart), ``start`` (first word) and ``taken`` (words).
     Pieces that the mix leaves out have a null ``slot`` and take 0 words, and so have documents
     without words, unless their place in the source is taken. A null source is a source of its
-    own. The same rows give the same mix on every run.
+    own. The same rows give the same mix on every run. Further columns of ``sized`` stay, and order
+    rows with equal ``doc_id`` and ``size``.
     """
+    others = [c for c in sized.columns if c not in ("doc_id", "source", "size")]
     buckets = math.ceil(math.sqrt(sized.count() + 1))
     queues = sources.select("queue", "source", "source_size")
     docs = (sized.join(queues, sized["source"].eqNullSafe(queues["source"])).drop(queues["source"])
             .withColumn("bucket", F.pmod(_hashed("doc_id", "size", seed=seed), F.lit(buckets))))
-    order = [_hashed("doc_id", "size", seed=seed + 1), F.col("doc_id"), F.col("size")]
+    order = [_hashed("doc_id", "size", seed=seed + 1), F.col("doc_id"), F.col("size"), *map(F.col, others)]
     docs = docs.withColumn("number", F.row_number().over(Window.partitionBy("queue", "bucket").orderBy(*order)))
     docs = with_running_total(docs, "queue", "bucket", [F.col("number")], F.col("size"), "place")
 
@@ -126,27 +128,27 @@ def mix(sized: DataFrame, sources: DataFrame, block_words: int = BLOCK_WORDS, se
     pieces = pieces.select(
         "doc_id", "source", "size", "queue", "block", F.concat_ws("-", "bucket", "number").alias("row"),
         (begin - F.col("place")).alias("start"), (begin - F.col("block") * block_words).alias("begin"),
-        (stop - F.col("block") * block_words).alias("stop"))
+        (stop - F.col("block") * block_words).alias("stop"), *others)
 
     slots = stored(_schedule(sources, block_words), "mix-schedule")
     mixed = pieces.join(slots, ["queue", "block"], "left")
     taken = F.when(F.col("begin") < F.col("words"), F.least("stop", "words") - F.col("begin"))
     return mixed.select(
         F.when(F.col("begin") < F.col("words"), F.col("slot")).alias("slot"), "doc_id", "source", "size", "row", "start",
-        F.coalesce(taken, F.lit(0)).alias("taken"))
+        F.coalesce(taken, F.lit(0)).alias("taken"), *others)
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes up its document. A document goes in
-    whole with its first word; columns stay as they are."""
-    sized = stored(sized_documents(docs), "sized-documents")
+    """The rows of ``docs``, each as often as the mix takes it up. A row goes in whole with its first
+    word; columns stay as they are."""
+    docs = with_row_key(docs)
+    sized = stored(sized_documents(docs, F.xxhash64("text").alias("content"), F.col(ROW_KEY)), "sized-documents")
     pieces = mix(sized, stored(source_targets(sized), "source-targets"), **settings)
-    copies = (pieces.where("slot is not null and start = 0").groupBy("doc_id", "row").count()
-              .groupBy("doc_id").agg(F.max("count").cast("int").alias("copies"))
-              .withColumnRenamed("doc_id", "mixed_id"))
-    rows = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]))
-    return rows.select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias(
-        "copy of the mix")).drop("copy of the mix")
+    copies = (pieces.where("slot is not null and start = 0").groupBy(F.col(ROW_KEY).alias("key"))
+              .agg(F.count("*").cast("int").alias("copies")))
+    rows = docs.join(copies, docs[ROW_KEY] == copies["key"])
+    return rows.select(*[docs[c] for c in docs.columns if c != ROW_KEY], F.explode(
+        F.array_repeat(F.lit(0), copies["copies"])).alias("copy of the mix")).drop("copy of the mix")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

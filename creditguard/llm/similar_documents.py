@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditguard.llm.components import components
-from creditguard.llm.storage import share_package, stored
+from creditguard.llm.storage import ROW_KEY, share_package, stored, with_row_key
 from creditguard.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -248,9 +248,16 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
 
 
 def one_of_each_group(docs: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs`` without those that are similar to one with a smaller ``doc_id``."""
-    found = similar_documents(docs, **settings).where("doc_id <> component_id").select(F.col("doc_id").alias("similar_id"))
-    return docs.join(found, docs["doc_id"] == found["similar_id"], "left_anti")
+    """One row of each group of similar ones in ``docs``: that with the smallest ``doc_id``, a null one
+    last. Rows that share a ``doc_id`` are told apart."""
+    docs = with_row_key(docs)
+    found = similar_documents(docs.select(F.col(ROW_KEY).alias("doc_id"), "text"), **settings)
+    found = found.select(F.col("doc_id").alias("key"), F.col("component_id").alias("group"))
+    rows = docs.select(F.col(ROW_KEY).alias("key"), F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY).alias("place"))
+    found = stored(found.join(rows, "key"), "grouped-rows")
+    kept = found.groupBy("group").agg(F.min("place").alias("first")).select(F.col("first").getField(ROW_KEY).alias("key"))
+    similar = found.select("key").join(kept, "key", "left_anti")
+    return docs.join(similar, docs[ROW_KEY] == similar["key"], "left_anti").drop(ROW_KEY)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

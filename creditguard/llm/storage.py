@@ -8,9 +8,12 @@ import tempfile
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditguard.session import work_folder
 
+ROW_KEY = "key of the row"
+
 _shared_with: dict[str, str] = {}
 
 
@@ -25,6 +28,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a number of its own for each row in the column ``ROW_KEY``.
+
+    What is decided about a row finds back to it by this key, also where ``doc_id`` is repeated or null.
+    """
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
+
+
 def share_package(spark: SparkSession) -> None:
     """Send this package to the session's Python workers, once for each application.
 
