@@ -55,6 +55,27 @@ def _is_account(text: Column) -> Column:
     return F.length(plain).between(15, 34) & (rest == 1)
 
 
+# How many characters an account number has in each country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers in groups of four or in one piece. The country fixes the length, so that a
+    word in capitals behind the number is no part of it."""
+    kinds = []
+    for length, countries in ACCOUNT_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        last = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+        kinds.append(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}{last}")
+    return f"(?<![A-Za-z0-9])(?:{'|'.join(kinds)})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class PersonalRule:
     """One kind of personal data. ``hint`` is a plain expression that every text with a match
@@ -82,7 +103,7 @@ BASE_RULES = (
 # Account numbers carry a checksum; the other two are too common in plain numbers to count
 # without a word that names them.
 CONTEXT_RULES = (
-    PersonalRule("iban", r"[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    PersonalRule("iban", r"[A-Z]{2}[0-9]{2}", _account_pattern(),
                  _is_account, 0.6, "iban|account|konto|bank"),
     PersonalRule("social_security", "[0-9]{3}-[0-9]{2}-[0-9]{4}", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
                  None, 0.3, "social security|ssn"),
