@@ -8,15 +8,15 @@ passed explicitly or read from Spark configuration keys (see ``settings_from_con
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Cut-off of the standard daily run over the bundled ledgers; any run may override it
-# with an explicit ``as_of`` or the ``creditguard.asOf`` configuration key.
-STANDARD_AS_OF = datetime(2026, 6, 30, 12, 0, 0)
+# Environment variable that fixes the run time (ISO), to repeat runs over tables of a past day.
+AS_OF_VARIABLE = "CREDITGUARD_AS_OF"
 
 CONF_AS_OF = "creditguard.asOf"
 CONF_MAX_EXHAUSTION = "creditguard.policy.maxExhaustion"
@@ -55,11 +55,17 @@ class InvoiceLayout:
         return max(self.amount, self.due_date, self.invoice_date, self.customer_name, self.customer_id) + 1
 
 
+def default_as_of() -> datetime:
+    """The time in ``CREDITGUARD_AS_OF``, else the current time."""
+    fixed = os.environ.get(AS_OF_VARIABLE)
+    return parse_as_of(fixed) if fixed else datetime.now()
+
+
 @dataclass(frozen=True)
 class RunSettings:
     """One report run: a single as-of time and the policy it is judged by."""
 
-    as_of: datetime = STANDARD_AS_OF
+    as_of: datetime = field(default_factory=default_as_of)
     policy: CreditPolicy = field(default_factory=CreditPolicy)
 
     @property
@@ -88,10 +94,11 @@ def parse_as_of(value: datetime | date | str) -> datetime:
 
 def settings_from_conf(spark: SparkSession, as_of: datetime | str | None = None,
                        policy: CreditPolicy | None = None) -> RunSettings:
-    """Run settings from explicit arguments, else Spark configuration, else defaults."""
+    """Run settings from explicit arguments, else Spark configuration, else defaults: the
+    current time (see ``default_as_of``) and the standard thresholds."""
     conf = spark.conf
     if as_of is None:
-        as_of = conf.get(CONF_AS_OF, None) or STANDARD_AS_OF
+        as_of = conf.get(CONF_AS_OF, None) or default_as_of()
     if policy is None:
         default = CreditPolicy()
         policy = CreditPolicy(

@@ -8,8 +8,12 @@ from pathlib import Path
 
 import pytest
 
+from creditguard.config import AS_OF_VARIABLE
 from creditguard.session import build_session
 
+# The test tables end on this day, and so do the reports that the reference SQL states.
+os.environ.setdefault(AS_OF_VARIABLE, "2026-06-30T12:00:00")
+
 
 def data_root() -> Path:
     """The folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import golden
 
 from creditguard.__main__ import main
+from creditguard.config import AS_OF_VARIABLE
 from creditguard.sinks import tables as sinks
 
 
@@ -39,3 +41,16 @@ def test_from_files_to_jdbc(spark, scratch, monkeypatch):
     back = (spark.read.format("jdbc").option("url", url).option("dbtable", "REPORT")
             .option("driver", "org.apache.derby.jdbc.EmbeddedDriver").load())
     assert back.count() == 10
+
+
+def test_each_run_without_a_time_keeps_the_reports_before_it(spark, scratch, monkeypatch):
+    monkeypatch.delenv(AS_OF_VARIABLE)
+    _write_text(f"{scratch}/in/limits_1.csv", ["Customer;CreditLimit", *golden.LIMIT_LINES])
+    started = dt.datetime.now()
+    for day in (1, 2):
+        _write_text(f"{scratch}/day{day}/unpaid.csv", [line for (_, _, _, line) in golden.export_line_rows()])
+        assert main(["from-files", "--exports", f"{scratch}/day{day}/unpaid.csv", "--limits",
+                     f"{scratch}/in/limits_1.csv", "--output", f"{scratch}/out"]) == 0
+    runs = sinks.read_report_table(spark, f"{scratch}/out/report").groupBy("Import_Date").count().collect()
+    assert [run["count"] for run in runs] == [10, 10]
+    assert all(started <= run["Import_Date"] <= dt.datetime.now() for run in runs)
