@@ -104,6 +104,34 @@ def clean_invoices(lines: DataFrame, layout: InvoiceLayout = InvoiceLayout()) ->
     return valid_invoices(parse_invoice_lines(lines, layout, keep=("line_id", "export_id")))
 
 
+def recover_shifted_lines(lines: DataFrame, layout: InvoiceLayout = InvoiceLayout()) -> DataFrame:
+    """Typed invoices from the lines that are invalid only because the debtor's name holds the
+    separator, which moves every later field down.
+
+    For 1, 2, 3 and more surplus separators, the name takes so many more fields; the first reading
+    that makes all fields valid wins. The name stays verbatim.
+    """
+    parsed = parse_invoice_lines(lines, layout, keep=("line_id", "export_id", "line"))
+    fields = parsing.split_fields(F.col("line"), layout.separator)
+    surplus = F.size(fields) - layout.min_fields
+
+    def reading(k: Column) -> Column:
+        def text(index: int) -> Column:
+            return F.get(fields, F.lit(index) + k if index > layout.customer_name else F.lit(index))
+
+        name = F.array_join(F.slice(fields, layout.customer_name + 1, k + 1), layout.separator)
+        return F.struct(
+            F.col("line_id"), F.col("export_id"), parsing.parse_customer_number(text(layout.customer_id)).alias("customer_id"),
+            name.alias("customer_name"), parsing.parse_day_month_year(text(layout.invoice_date)).alias("invoice_date"),
+            parsing.parse_day_month_year(text(layout.due_date)).alias("due_date"),
+            parsing.parse_amount(text(layout.amount)).alias("amount"))
+
+    readings = F.transform(F.when(surplus > 0, F.sequence(F.lit(1), surplus)).otherwise(F.array().cast("array<int>")), reading)
+    valid = F.filter(readings, lambda r: F.forall(
+        F.array(*[r[name].isNotNull() for name in INVOICE_FIELDS]), lambda filled: filled))
+    return parsed.select(F.inline(F.when(F.col("valid"), F.slice(readings, 1, 0)).otherwise(F.slice(valid, 1, 1))))
+
+
 def strict_invoices(lines: DataFrame, layout: InvoiceLayout = InvoiceLayout()) -> DataFrame:
     """Typed invoices, failing the job on the first invalid data line with a message
     naming the line, the failing field and its raw text.

@@ -1,7 +1,7 @@
-"""Checks of the export files before a report runs: line kinds per file and lines
-delivered more than once.
+"""Checks of the export files before a report runs: line kinds per file, lines delivered
+more than once, and balances that differ from those of the loaded open items.
 
-Both compare the exact line text within a file. ``export_file_checks`` validates each
+The first two compare the exact line text within a file. ``export_file_checks`` validates each
 line where it is read and shuffles only its SHA-256 digest: lines are counted per
 (file, digest), and a second, much smaller aggregation sums per file.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from creditguard.config import InvoiceLayout
 from creditguard.functions import parsing
 from creditguard.operators import clean
+from creditguard.operators.measures import TOTAL
 
 
 def repeated_export_lines(lines: DataFrame) -> DataFrame:
@@ -56,6 +57,27 @@ def export_file_checks(files: DataFrame, lines: DataFrame, layout: InvoiceLayout
     )
 
 
+def reconcile_exports(files: DataFrame, lines: DataFrame, items: DataFrame,
+                      layout: InvoiceLayout = InvoiceLayout()) -> DataFrame:
+    """Company codes and debtors whose balance on the export files differs from that of the loaded
+    open items; a side without rows counts as 0.00.
+
+    Repeated rows count on both sides, invalid lines on neither. Lines of an unknown file have a
+    null ledger. Both sides are summed before they meet, in one aggregation that also matches
+    null ledgers, so no join is skewed by a large file or debtor.
+    """
+    invoices = clean.valid_invoices(clean.parse_invoice_lines(lines, layout), ["export_id", "customer_id", "amount"])
+    nothing = F.lit(0).cast(TOTAL)
+    exported = (invoices.groupBy("export_id", "customer_id").agg(F.sum("amount").cast(TOTAL).alias("exported"))
+                .join(files.select("export_id", "ledger"), "export_id", "left")
+                .select("ledger", "customer_id", "exported", nothing.alias("loaded")))
+    loaded = items.groupBy("ledger", "customer_id").agg(F.sum("amount").cast(TOTAL).alias("loaded")).select(
+        "ledger", "customer_id", nothing.alias("exported"), "loaded")
+    return exported.union(loaded).groupBy("ledger", "customer_id").agg(
+        F.sum("exported").cast(TOTAL).alias("exported_balance"), F.sum("loaded").cast(TOTAL).alias("loaded_balance"),
+    ).where("exported_balance != loaded_balance")
+
+
 def _line_is_valid(layout: InvoiceLayout):
     fields = parsing.split_fields(F.col("line"), layout.separator)
     checks = [

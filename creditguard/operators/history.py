@@ -7,7 +7,7 @@ key of a report row, and rows equal in it are identical copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditguard.config import CreditPolicy
@@ -100,3 +100,31 @@ def merge_status(status_rows: DataFrame, run_rows: DataFrame) -> DataFrame:
     run = run_rows.select(*REPORT_COLUMNS)
     kept = status_rows.select(*REPORT_COLUMNS).join(run.select("KdNr"), "KdNr", "left_anti")
     return kept.unionByName(run)
+
+
+def invoices_despite_block(items: DataFrame, history: DataFrame) -> DataFrame:
+    """Invoices issued while their debtor was blocked, with the run that blocked it.
+
+    A run's row holds from its time until the debtor's next row; an invoice counts as issued at
+    midnight of its date. So the status can only change from day to day, and it is looked up
+    for the days on which a debtor was invoiced, not for every invoice: a window over a debtor
+    has one row per day at most. Each item counts once.
+    """
+    run_day = F.to_date("Import_Date")
+    at_midnight = F.col("Import_Date") == run_day.cast("timestamp_ntz")
+    statuses = history.select(
+        F.col("KdNr").alias("customer_id"), F.when(at_midnight, run_day).otherwise(F.date_add(run_day, 1)).alias("day"),
+        F.struct("Import_Date", "Blocked").alias("status"), F.lit(False).alias("invoiced"))
+    invoices = items.where((F.col("amount") > 0) & F.col("invoice_date").isNotNull()).select(
+        "item_id", "customer_id", "invoice_date", "amount")
+    invoiced = invoices.select("customer_id", F.col("invoice_date").alias("day"),
+                               F.lit(None).cast(statuses.schema["status"].dataType).alias("status"),
+                               F.lit(True).alias("invoiced"))
+    days = statuses.union(invoiced).groupBy("customer_id", "day").agg(
+        F.max("status").alias("status"), F.bool_or("invoiced").alias("invoiced"))
+    so_far = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_force = days.withColumn("status", F.last("status", ignorenulls=True).over(so_far))
+    blocked = in_force.where(F.col("invoiced") & (F.col("status.Blocked") == 1)).select(
+        "customer_id", F.col("day").alias("invoice_date"), "status.Import_Date")
+    return (invoices.join(blocked, ["customer_id", "invoice_date"]).dropDuplicates(["item_id"])
+            .select("item_id", "customer_id", "invoice_date", "amount", "Import_Date"))

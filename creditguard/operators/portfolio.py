@@ -11,13 +11,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal, localcontext
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditguard.config import CreditPolicy, RunSettings
 from creditguard.functions import rules
+from creditguard.operators.measures import TOTAL, total_open
 from creditguard.operators.report import credit_report_detail
+from creditguard.operators.running import with_running_totals
 
 
 def blocked_customers(report_rows: DataFrame, policy: CreditPolicy) -> DataFrame:
@@ -86,6 +89,25 @@ def top_open_balances(report_rows: DataFrame, n: int = 100) -> DataFrame:
                       "KdNr", "Total_Open", "Credit_Limit", "Blocked")
 
 
+def exposure_concentration(items: DataFrame, share: Decimal = Decimal("0.8")) -> DataFrame:
+    """The fewest debtors that together hold ``share`` of all positive open balances, largest first
+    (ties by debtor number), with running sums.
+
+    Debtors in credit don't reduce the whole. The running sum goes over ranges of the sorted
+    balances, so no task sorts all debtors.
+    """
+    balances = total_open(items).select(F.col("customer_id").alias("KdNr"), F.col("Total_Open").cast(TOTAL)).where(
+        "Total_Open > 0")
+    ranked = with_running_totals(balances, [], [F.col("Total_Open").desc(), F.col("KdNr")],
+                                 {"rank": F.lit(1), "running_open": F.col("Total_Open")})
+    whole = ranked.agg(F.max("running_open")).first()[0] or Decimal(0)
+    with localcontext(prec=40):
+        enough = whole * share
+    return ranked.where(F.col("running_open") - F.col("Total_Open") < F.lit(enough)).select(
+        F.col("rank").cast("bigint").alias("rank"), "KdNr", "Total_Open", F.col("running_open").cast("decimal(38,2)"),
+        (F.col("running_open").cast("double") / F.lit(float(whole))).alias("running_share"))
+
+
 @dataclass(frozen=True)
 class PolicyGrid:
     """Threshold values to try in a what-if of the blocking rule."""

@@ -166,3 +166,16 @@ def test_invoice_date_is_checked_even_when_not_selected(spark):
     limits = spark.createDataFrame([(1, 5, 1000, None)], SCHEMAS["credit_limits"])
     row = report.credit_report(invoices, limits, RunSettings(as_of=golden.AS_OF)).collect()[0]
     assert str(row.Total_Open) == "100.00"
+
+
+def test_shifted_lines_are_read_with_the_fewest_surplus_separators(spark):
+    def line(name, tail=("17",), amount="5"):
+        fields = [""] * 84
+        fields[65], fields[68], fields[69], fields[75] = amount, "1.2.2026", "01.02.2026", name
+        return ";".join([*fields, *tail])
+
+    rows = [line("A;B"), line("A;;B "), line("ok"), line("A;B", ("x", "18")), line("A;B", amount="1,5"), "short;line", line("A", ("x",))]
+    lines = spark.createDataFrame([(k, 1, k + 2, text) for k, text in enumerate(rows)],
+                                  "line_id bigint, export_id bigint, line_no int, line string")
+    found = {r.line_id: (r.customer_id, r.customer_name) for r in clean.recover_shifted_lines(lines).collect()}
+    assert found == {0: (17, "A;B"), 1: (17, "A;;B "), 3: (18, "A;B;")}
