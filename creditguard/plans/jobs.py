@@ -11,13 +11,17 @@ read back from the written table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditguard.config import CreditPolicy, InvoiceLayout, RunSettings, settings_from_conf
-from creditguard.operators import clean, exports, history, limits, measures, portfolio, report
+from creditguard.operators import (clean, exports, forecast, groups, history, limits, matching, measures, portfolio,
+                                   report)
 from creditguard.session import work_folder
 from creditguard.sinks import tables as sinks
+from creditguard.sinks.intermediate import stored
 from creditguard.sources import files, tables
 
 
@@ -179,6 +183,17 @@ def latest_limits_from_file(spark: SparkSession, folder: str) -> DataFrame:
     return clean.latest_limits_from_file(tables.limit_lines(spark, folder))
 
 
+def recover_shifted_lines(spark: SparkSession, folder: str, layout: InvoiceLayout | None = None) -> DataFrame:
+    """Invoices from export lines that are invalid only because the debtor's name contains ``;``."""
+    return clean.recover_shifted_lines(tables.export_lines(spark, folder), layout or InvoiceLayout())
+
+
+def reconcile_exports(spark: SparkSession, folder: str, layout: InvoiceLayout | None = None) -> DataFrame:
+    """Ledgers and debtors whose exported and loaded balances differ."""
+    return exports.reconcile_exports(tables.export_files(spark, folder), tables.export_lines(spark, folder),
+                                     tables.open_items(spark, folder), layout or InvoiceLayout())
+
+
 # --- whole runs from raw files ------------------------------------------------------------
 
 def credit_report_from_exports(spark: SparkSession, folder: str, output: str | None = None,
@@ -213,6 +228,19 @@ def credit_report_from_files(spark: SparkSession, exports: str | list[str], limi
     return _report_from_lines(spark, lines, limit_lines, output, s, s.run_id(), layout)
 
 
+def load_export_lines(spark: SparkSession, source: str, table: str, encoding: str = "windows-1252") -> DataFrame:
+    """Load all export files in the folder ``source``, and in those below it, into the line table
+    ``table`` and return their lines.
+
+    A load replaces an earlier one of the same folder, so each line is in the table exactly
+    once; the lines of other folders stay. Files are told apart by their path in ``source``.
+    """
+    lines = files.folder_lines(spark, source, encoding)
+    load = "folder-" + hashlib.sha256(files.qualified_path(spark, source).encode()).hexdigest()[:16]
+    sinks.append_run(lines, table, load)
+    return sinks.read_runs(spark, table, lines.schema, load)
+
+
 def _report_from_lines(spark: SparkSession, lines: DataFrame, limit_lines: DataFrame, out: str,
                        s: RunSettings, run_id: str, layout: InvoiceLayout | None = None) -> DataFrame:
     parsed = clean.parse_invoice_lines(lines, layout or InvoiceLayout())
@@ -316,6 +344,27 @@ def blocked_status_changes(spark: SparkSession, folder: str, settings: RunSettin
     return history.blocked_status_changes(previous, _report(spark, folder, s))
 
 
+def invoices_despite_block(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices issued while their debtor was blocked from further orders."""
+    return history.invoices_despite_block(tables.open_items(spark, folder), tables.report_log(spark, folder))
+
+
+# --- matching items ---------------------------------------------------------------------------
+
+def clear_credit_notes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Pairs of an invoice and the credit note that cancels it exactly. The items that stay open are
+    written to ``output/open_items``."""
+    out = output or work_folder(spark, "clear-credit-notes")
+    partnered = stored(matching.with_clearing_partner(tables.open_items(spark, folder)), "items-with-partners")
+    matching.items_left_open(partnered).write.mode("overwrite").parquet(f"{out}/open_items")
+    return matching.cleared_pairs(partnered)
+
+
+def possible_double_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of invoices that may be one invoice issued twice."""
+    return matching.possible_double_invoices(tables.open_items(spark, folder))
+
+
 # --- views for credit control ---------------------------------------------------------------
 
 def blocked_customers(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
@@ -380,3 +429,26 @@ def overdue_days_quantiles(spark: SparkSession, folder: str, settings: RunSettin
 def distinct_debtors_by_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct debtors per company code."""
     return portfolio.distinct_debtors_by_ledger(tables.open_items(spark, folder))
+
+
+def exposure_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest debtors that together hold 80 % of the open balance."""
+    return portfolio.exposure_concentration(tables.open_items(spark, folder))
+
+
+def debtor_groups(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
+    """Debtor numbers that share company names, with how many of each group are blocked."""
+    return groups.debtor_groups(tables.open_items(spark, folder), _report(spark, folder, _settings(spark, settings)))
+
+
+def block_forecast(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
+    """The day on which each debtor will be blocked if nothing is paid."""
+    return forecast.block_forecast(tables.open_items(spark, folder), tables.credit_limits(spark, folder),
+                                   _settings(spark, settings))
+
+
+def release_payments(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
+    """The oldest invoices that each blocked debtor must pay before it can order again."""
+    s = _settings(spark, settings)
+    items, limit_rows = tables.open_items(spark, folder), tables.credit_limits(spark, folder)
+    return forecast.release_payments(items, limit_rows, report.credit_report(items, limit_rows, s), s)

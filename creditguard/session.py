@@ -26,8 +26,6 @@ RECOMMENDED_CONF = {
     # hold every debtor; RocksDB keeps it off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # Export files come in Windows-1252, which Spark decodes with this setting only.
-    "spark.sql.legacy.javaCharsets": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -51,11 +51,11 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.option("basePath", base).parquet(f"{base}/{name}.parque[t]")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
-def _start(stream: DataFrame, mode: str, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_batches(stream: DataFrame, mode: str, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -101,7 +101,7 @@ def start_credit_report_stream(items: DataFrame, limits: DataFrame, settings: Ru
 
     if snapshots.newest_version(spark, f"{output}/totals"):
         publish(snapshots.read_snapshot(spark, f"{output}/totals", TOTALS_SCHEMA))
-    return _start(measures.dated_totals(items), "complete", handle, checkpoint, available_now)
+    return start_batches(measures.dated_totals(items), "complete", handle, checkpoint, available_now)
 
 
 def publish_report(rows: DataFrame, output: str) -> None:
@@ -154,7 +154,7 @@ def start_latest_limits_stream(limits: DataFrame, output: str, checkpoint: str,
         version = snapshots.newest_version(batch.sparkSession, path) + 1
         snapshots.write_snapshot(batch.select(*LIMIT_COLUMNS), path, version)
 
-    return _start(latest_credit_limit(limits), "complete", handle, checkpoint, available_now)
+    return start_batches(latest_credit_limit(limits), "complete", handle, checkpoint, available_now)
 
 
 def current_limits(spark: SparkSession, output: str) -> DataFrame:
@@ -177,12 +177,12 @@ def start_export_ingest_stream(lines: DataFrame, output: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = clean.parse_invoice_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _write_batch(clean.valid_invoices(parsed), f"{output}/invoices", batch_id)
-            _write_batch(clean.errors_of_parsed(parsed), f"{output}/quarantine", batch_id)
+            write_batch(clean.valid_invoices(parsed), f"{output}/invoices", batch_id)
+            write_batch(clean.errors_of_parsed(parsed), f"{output}/quarantine", batch_id)
         finally:
             parsed.unpersist()
 
-    return _start(lines, "append", handle, checkpoint, available_now)
+    return start_batches(lines, "append", handle, checkpoint, available_now)
 
 
 def ingested_invoices(spark: SparkSession, output: str) -> DataFrame:

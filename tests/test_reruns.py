@@ -38,3 +38,28 @@ def test_history_survives_an_interrupted_copy_and_an_equal_time(spark, sf0001, s
     assert jobs.write_report(spark, sf0001, target, settings).count() == history.count() + run
     assert jobs.write_report(spark, sf0001, target, settings).count() == history.count() + run
     assert tmp.count() == 0
+
+
+def test_a_folder_loaded_again_leaves_each_line_once(spark, tmp_path):
+    texts = {"1/unpaid items.csv": "head\r\n Müller\x01;€5 \r\n\r\n", "2/unpaid items.csv": "head\r\n\"x\"\r\n", "3.csv": "a"}
+    for name, text in texts.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(text.encode("windows-1252"))
+    other = tmp_path / "other"
+    other.mkdir()
+    (other / "3.csv").write_bytes(b"b")
+    table = str(tmp_path / "lines")
+    jobs.load_export_lines(spark, str(other), table)
+    for spelling in (str(tmp_path / "in"), f"file:{tmp_path}/in/"):
+        rows = jobs.load_export_lines(spark, spelling, table).collect()
+        assert sorted((r.path, r.line_no, r.line) for r in rows) == [
+            ("1/unpaid items.csv", 1, "head"), ("1/unpaid items.csv", 2, " Müller\x01;€5 "), ("1/unpaid items.csv", 3, ""),
+            ("2/unpaid items.csv", 1, "head"), ("2/unpaid items.csv", 2, '"x"'), ("3.csv", 1, "a")]
+    assert spark.read.parquet(table).count() == 7
+
+
+def test_encodings_need_no_setting_of_the_session(spark, tmp_path):
+    assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
+    for encoding, text in (("windows-1250", "Łódź €"), ("iso-8859-15", "naïve €"), ("cp850", "Größe"), ("utf-8", "Ж€")):
+        (tmp_path / encoding).write_bytes(text.encode(encoding))
+        assert files.numbered_lines(spark, str(tmp_path / encoding), encoding).first()["line"] == text
