@@ -170,6 +170,19 @@ def invoice_export_errors(lines: DataFrame, layout: InvoiceLayout = InvoiceLayou
     return errors_of_parsed(parse_invoice_lines(lines, layout))
 
 
+def judged_lines(parsed: DataFrame) -> DataFrame:
+    """One compact row per parsed line, to be stored and read several times: the values that the
+    report needs where the line is valid, else its failing fields in ``errors``."""
+    values = [F.when(F.col("valid"), F.col(name)).alias(name) for name in ("customer_id", "due_date", "amount")]
+    return parsed.select("line_id", "export_id", "line_no", "valid", *values, F.when(
+        ~F.col("valid"), error_entries()).alias("errors"))
+
+
+def errors_of_judged(judged: DataFrame) -> DataFrame:
+    """The error rows of lines from ``judged_lines``."""
+    return judged.where("not valid").select("line_id", "export_id", "line_no", F.inline("errors"))
+
+
 def errors_of_parsed(parsed: DataFrame) -> DataFrame:
     """The error rows of lines already parsed by ``parse_invoice_lines``."""
     entries = F.when(F.col("valid"), F.array()).otherwise(error_entries())

@@ -1,9 +1,9 @@
 """Checks of the export files before a report runs: line kinds per file, lines delivered
-more than once, and balances that differ from those of the loaded open items.
+more than once, a report per file, and balances that differ from those of the loaded open items.
 
-The first two compare the exact line text within a file. ``export_file_checks`` validates each
-line where it is read and shuffles only its SHA-256 digest: lines are counted per
-(file, digest), and a second, much smaller aggregation sums per file.
+The first two compare the exact line text within a file, but shuffle only its SHA-256 digest.
+``export_file_checks`` validates each line where it is read, counts lines per (file, digest),
+and sums per file in a second, much smaller aggregation.
 """
 
 from __future__ import annotations
@@ -11,18 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditguard.config import InvoiceLayout
+from creditguard.config import InvoiceLayout, RunSettings
 from creditguard.functions import parsing
-from creditguard.operators import clean
+from creditguard.operators import clean, measures
 from creditguard.operators.measures import TOTAL
+from creditguard.operators.report import REPORT_COLUMNS, report_from_sums
 
 
 def repeated_export_lines(lines: DataFrame) -> DataFrame:
-    """Data lines whose exact text occurs more than once in the same file."""
-    return (clean.data_lines(lines)
-            .groupBy("export_id", "line")
-            .agg(F.count("*").alias("copies"), F.min("line_no").alias("first_line_no"))
-            .where(F.col("copies") >= 2))
+    """Data lines whose exact text occurs more than once in the same file.
+
+    Lines are counted by digest. The text is read again for the repeated ones only: those are
+    few, and Spark sends them to the lines where they fit its broadcast limit.
+    """
+    data = clean.data_lines(lines).select("export_id", "line_no", "line", F.sha2("line", 256).alias("digest"))
+    repeated = data.groupBy("export_id", "digest").agg(
+        F.count("*").alias("copies"), F.min("line_no").alias("first_line_no")).where("copies >= 2")
+    # Equal lines may share a number, too, if their file was delivered twice.
+    texts = data.withColumnRenamed("line_no", "first_line_no").join(
+        repeated, ["export_id", "first_line_no", "digest"]).dropDuplicates(["export_id", "digest"])
+    return texts.select("export_id", "line", "copies", "first_line_no")
 
 
 def export_file_checks(files: DataFrame, lines: DataFrame, layout: InvoiceLayout = InvoiceLayout()) -> DataFrame:
@@ -78,6 +86,19 @@ def reconcile_exports(files: DataFrame, lines: DataFrame, items: DataFrame,
     ).where("exported_balance != loaded_balance")
 
 
+def reports_per_export(invoices: DataFrame, files: DataFrame, latest_limits: DataFrame, settings: RunSettings) -> DataFrame:
+    """The credit report of each file's ``invoices`` at the file's cut-off time, told apart by
+    ``export_id``."""
+    totals = measures.dated_totals(invoices, ["export_id", "customer_id"]).join(
+        files.select("export_id", "exported_at"), "export_id")
+    keys = ["export_id", "exported_at", "customer_id"]
+    cut_off = F.col("exported_at")
+    sums = measures.sums_of_dated_totals(totals, F.to_date(cut_off), keys)
+    latest = latest_limits.select("customer_id", F.col("credit_limit").alias("latest_limit"))
+    rows = report_from_sums(sums, latest, settings, keys, F.to_date(cut_off), cut_off)
+    return rows.select("export_id", *REPORT_COLUMNS)
+
+
 def _line_is_valid(layout: InvoiceLayout):
     fields = parsing.split_fields(F.col("line"), layout.separator)
     checks = [

@@ -55,18 +55,18 @@ def measure_aggregates(today: date | Column) -> list[Column]:
     ]
 
 
-def dated_totals(items: DataFrame) -> DataFrame:
-    """Per debtor and due date, the sum of all amounts and that of real invoices. They hold for
-    any ``today``, so a running total of them never has to be recomputed."""
+def dated_totals(items: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per key (default: debtor) and due date, the sum of all amounts and that of real invoices. They
+    hold for any ``today``, so a running total of them never has to be recomputed."""
     amount = F.col("amount")
-    return items.groupBy("customer_id", "due_date").agg(
+    return items.groupBy(*(keys or ["customer_id"]), "due_date").agg(
         F.sum(amount).alias("open_amount"), F.sum(F.when(amount > 0, amount).otherwise(0)).cast(TOTAL).alias("invoiced"))
 
 
-def sums_of_dated_totals(totals: DataFrame, today: date | Column) -> DataFrame:
-    """The aggregates of ``measure_aggregates`` per debtor, from ``dated_totals``."""
+def sums_of_dated_totals(totals: DataFrame, today: date | Column, keys: list[str] | None = None) -> DataFrame:
+    """The aggregates of ``measure_aggregates`` per key (default: debtor), from ``dated_totals``."""
     due = F.when(F.col("due_date") <= _today(today), F.col("invoiced")).otherwise(0)
-    return totals.groupBy("customer_id").agg(
+    return totals.groupBy(*(keys or ["customer_id"])).agg(
         F.sum("open_amount").cast(TOTAL).alias("Total_Open"), F.sum(due).cast(TOTAL).alias("Total_Due"),
         F.min(rules.positive_due_date(F.col("invoiced"), F.col("due_date"))).alias("oldest_due_date"))
 

@@ -92,11 +92,16 @@ def credit_report_detail(items: DataFrame, limits: DataFrame, settings: RunSetti
     return flag_blocked(_formatted(measured, as_of, keys), settings.policy)
 
 
-def report_from_sums(sums: DataFrame, latest_limits: DataFrame, settings: RunSettings) -> DataFrame:
-    """Report rows from per-debtor aggregates (``measure_aggregates``) and the latest
-    limits (``customer_id``, ``latest_limit``)."""
-    measured = measures.measures_from_sums(sums, settings.today_column()).join(latest_limits, "customer_id", "left")
-    return flag_blocked(_formatted(measured, settings.as_of_column(), ["customer_id"]), settings.policy)
+def report_from_sums(sums: DataFrame, latest_limits: DataFrame, settings: RunSettings, keys: list[str] | None = None,
+                     today: Column | None = None, as_of: Column | None = None) -> DataFrame:
+    """Report rows from aggregates per key (``measure_aggregates``) and the latest limits
+    (``customer_id``, ``latest_limit``). ``keys``, ``today`` and ``as_of`` are those of
+    ``credit_report_detail``."""
+    keys = keys or ["customer_id"]
+    today = settings.today_column() if today is None else today
+    as_of = settings.as_of_column() if as_of is None else as_of
+    measured = measures.measures_from_sums(sums, today, keys).join(latest_limits, "customer_id", "left")
+    return flag_blocked(_formatted(measured, as_of, keys), settings.policy)
 
 
 def credit_report(items: DataFrame, limits: DataFrame, settings: RunSettings) -> DataFrame:

@@ -201,10 +201,9 @@ def credit_report_from_exports(spark: SparkSession, folder: str, output: str | N
     """The whole job: validate and type the raw export and limit lines, quarantine the
     rejects, compute the report and append it to the report table.
 
-    The quarantine and the report are two writes over the same scan; the lines are
-    parsed once per write rather than persisted, which is cheaper than caching
-    parsed lines and keeps executor memory free at any input size. The append is
-    keyed by the run, so a restarted run leaves each of its rows exactly once.
+    The lines are parsed once into a compact typed table, from which both the quarantine
+    and the report are made. The append is keyed by the run, so a restarted run leaves
+    each of its rows exactly once.
     """
     s = _settings(spark, settings)
     out = output or work_folder(spark, "credit-report-from-exports")
@@ -243,11 +242,10 @@ def load_export_lines(spark: SparkSession, source: str, table: str, encoding: st
 
 def _report_from_lines(spark: SparkSession, lines: DataFrame, limit_lines: DataFrame, out: str,
                        s: RunSettings, run_id: str, layout: InvoiceLayout | None = None) -> DataFrame:
-    parsed = clean.parse_invoice_lines(lines, layout or InvoiceLayout())
-    sinks.write_quarantine(clean.errors_of_parsed(parsed), f"{out}/invoice_errors", run_id)
+    judged = stored(clean.judged_lines(clean.parse_invoice_lines(lines, layout or InvoiceLayout())), "judged-lines")
+    sinks.write_quarantine(clean.errors_of_judged(judged), f"{out}/invoice_errors", run_id)
     sinks.write_quarantine(clean.credit_limit_errors(limit_lines), f"{out}/limit_errors", run_id)
-    invoices = clean.valid_invoices(parsed, ["customer_id", "due_date", "amount"])
-    rows = report.credit_report(invoices, clean.clean_credit_limits(limit_lines), s)
+    rows = report.credit_report(judged.where("valid"), clean.clean_credit_limits(limit_lines), s)
     sinks.append_report(rows, f"{out}/report", run_id)
     return sinks.read_report_table(spark, f"{out}/report", run_id)
 
@@ -256,28 +254,22 @@ def credit_report_per_export(spark: SparkSession, folder: str, output: str | Non
                              settings: RunSettings | None = None, layout: InvoiceLayout | None = None) -> DataFrame:
     """One independent report run per export file at that file's cut-off time.
 
-    All files are computed in one job: the run key (export file and its cut-off)
-    joins the grouping key, and each row's ``today`` is its file's cut-off date.
+    All files are computed in one job. Items are summed per file, debtor and due date before
+    each file's cut-off time joins them, so a very large file is spread over many tasks.
     The rows are told apart by ``export_id``. A repeated run replaces all its rows, also those
     of files that have no valid or no invalid lines any more.
     """
     s = _settings(spark, settings)
     out = output or work_folder(spark, "credit-report-per-export")
-    cut_offs = tables.export_files(spark, folder).select("export_id", "exported_at")
-    lines = tables.export_lines(spark, folder)
-    parsed = clean.parse_invoice_lines(lines, layout or InvoiceLayout())
-    errors = clean.errors_of_parsed(parsed)
-    sinks.write_quarantine(errors, f"{out}/invoice_errors", s.run_id())
+    parsed = clean.parse_invoice_lines(tables.export_lines(spark, folder), layout or InvoiceLayout())
+    judged = stored(clean.judged_lines(parsed), "judged-lines")
+    sinks.write_quarantine(clean.errors_of_judged(judged), f"{out}/invoice_errors", s.run_id())
     limit_lines = tables.limit_lines(spark, folder)
     sinks.write_quarantine(clean.credit_limit_errors(limit_lines), f"{out}/limit_errors", s.run_id())
-    invoices = clean.valid_invoices(parsed, ["export_id", "customer_id", "due_date", "amount"]).join(cut_offs, "export_id")
-    detail = report.credit_report_detail(
-        invoices, clean.clean_credit_limits(limit_lines), s,
-        keys=["export_id", "exported_at", "customer_id"],
-        today=F.to_date(F.col("exported_at")), as_of=F.col("exported_at"))
-    columns = ["export_id", *report.REPORT_COLUMNS]
-    sinks.append_run(detail, f"{out}/report", s.run_id(), columns)
-    return sinks.read_runs(spark, f"{out}/report", detail.select(*columns).schema, s.run_id())
+    detail = exports.reports_per_export(judged.where("valid"), tables.export_files(spark, folder),
+                                        clean.latest_limits_from_file(limit_lines), s)
+    sinks.append_run(detail, f"{out}/report", s.run_id())
+    return sinks.read_runs(spark, f"{out}/report", detail.schema, s.run_id())
 
 
 def write_report(spark: SparkSession, folder: str, output: str | None = None,

@@ -10,10 +10,9 @@ Design, shared by the three streams:
   aggregations*: Spark keeps them in its state store. They depend neither on the
   arrival order nor on the run time, and nothing is dropped for being late (there
   is no watermark).
-* Each batch replaces the current report or limits as a whole
-  (``sinks.snapshots``), because a new limit or a later run time can change any
-  debtor's row. Its work grows with the number of debtors and due dates, not with
-  the number of items or of past batches.
+* A batch writes only the rows that it changes: the totals, limits and report rows of
+  the debtors in it (``sinks.keyed``). A new run time or changed limits can change any
+  debtor's row, so a resumed stream compares the whole report once.
 * Alerts are the differences between one report and the next.
 * Export lines keep no state: every micro-batch writes its rows into its own
   ``batch_id=<n>`` folder with overwrite, so a repeated batch replaces its rows.
@@ -32,7 +31,7 @@ from creditguard.config import RunSettings
 from creditguard.operators import clean, measures
 from creditguard.operators.limits import latest_credit_limit
 from creditguard.operators.report import REPORT_COLUMNS, report_from_sums
-from creditguard.sinks import snapshots
+from creditguard.sinks import keyed
 from creditguard.sinks import tables as sinks
 from creditguard.sources.tables import SCHEMAS
 
@@ -63,6 +62,7 @@ def start_batches(stream: DataFrame, mode: str, handler, checkpoint: str, availa
 
 # --- the credit report and its alerts --------------------------------------------------------
 
+TOTALS_KEYS = ["customer_id", "due_date"]
 TOTALS_SCHEMA = StructType([
     StructField("customer_id", LongType()),
     StructField("due_date", DateType()),
@@ -83,9 +83,9 @@ def start_credit_report_stream(items: DataFrame, limits: DataFrame, settings: Ru
                                checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain the report while open items stream in.
 
-    Every batch publishes the report of all debtors, with ``limits`` (credit-limit assignments)
-    read whole. A resumed stream first publishes the report of the items seen so far, so a
-    later run time and changed limits also reach debtors without new items.
+    A batch computes the report of the debtors that it touches, with ``limits`` (credit-limit
+    assignments) read whole. A resumed stream first computes the report of all items seen so far,
+    so a later run time and changed limits also reach debtors without new items.
     """
     spark = items.sparkSession
 
@@ -94,41 +94,48 @@ def start_credit_report_stream(items: DataFrame, limits: DataFrame, settings: Ru
         sums = measures.sums_of_dated_totals(totals, settings.today_column())
         publish_report(report_from_sums(sums, latest, settings).select(*REPORT_COLUMNS), output)
 
+    def totals_so_far() -> DataFrame:
+        return keyed.read_keyed(spark, f"{output}/totals", TOTALS_KEYS, TOTALS_SCHEMA)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        path = f"{output}/totals"
-        snapshots.write_snapshot(batch, path, snapshots.newest_version(batch.sparkSession, path) + 1)
-        publish(snapshots.read_snapshot(batch.sparkSession, path, TOTALS_SCHEMA))
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            keyed.write_changes(batch, f"{output}/totals", TOTALS_KEYS, TOTALS_SCHEMA)
+            publish(totals_so_far().join(batch.select("customer_id").distinct(), "customer_id", "left_semi"))
+        finally:
+            batch.unpersist()
 
-    if snapshots.newest_version(spark, f"{output}/totals"):
-        publish(snapshots.read_snapshot(spark, f"{output}/totals", TOTALS_SCHEMA))
-    return start_batches(measures.dated_totals(items), "complete", handle, checkpoint, available_now)
+    if keyed.newest_version(spark, f"{output}/totals"):
+        publish(totals_so_far())
+    return start_batches(measures.dated_totals(items), "update", handle, checkpoint, available_now)
 
 
 def publish_report(rows: DataFrame, output: str) -> None:
-    """Replace the current report by ``rows`` and store an alert for each debtor whose Blocked
-    flag differs from the report before (a new debtor counts as not blocked before).
+    """Put those of ``rows`` that are new or differ from the current report into it, and store an alert
+    for each debtor whose Blocked flag flips (a new debtor counts as not blocked before).
 
-    The alerts are written first, under the number of the new report. If the run breaks off
-    between the two, its retry compares with the same old report and replaces the alerts.
+    The alerts are written first, under the number of the report's next version. If the run breaks
+    off between the two, its retry compares with the same old report and replaces the alerts.
     """
     spark = rows.sparkSession
-    version = snapshots.newest_version(spark, f"{output}/report") + 1
-    before = current_report(spark, output).select("KdNr", F.col("Blocked").alias("previous"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    version = keyed.newest_version(spark, f"{output}/report") + 1
+    before = current_report(spark, output).select(F.col("KdNr"), F.struct(*REPORT_COLUMNS).alias("before"))
+    changed = rows.join(before, "KdNr", "left").where(~F.struct(*REPORT_COLUMNS).eqNullSafe(F.col("before")))
+    changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        previous = F.coalesce("previous", F.lit(0))
-        alerts = rows.join(before, "KdNr", "left").where(F.col("Blocked") != previous).select(
+        previous = F.coalesce("before.Blocked", F.lit(0))
+        alerts = changed.where(F.col("Blocked") != previous).select(
             "KdNr", previous.alias("previous_blocked"), F.col("Blocked").alias("current_blocked"),
             F.when(F.col("Blocked") == 1, "blocked").otherwise("released").alias("alert"), "Import_Date")
         alerts.write.mode("overwrite").parquet(f"{output}/alerts/report_version={version}")
-        snapshots.write_snapshot(rows, f"{output}/report", version)
+        keyed.write_changes(changed, f"{output}/report", ["KdNr"], sinks.REPORT_SCHEMA)
     finally:
-        rows.unpersist()
+        changed.unpersist()
 
 
 def current_report(spark: SparkSession, output: str) -> DataFrame:
     """The current report: one row per debtor."""
-    return snapshots.read_snapshot(spark, f"{output}/report", sinks.REPORT_SCHEMA)
+    return keyed.read_keyed(spark, f"{output}/report", ["KdNr"], sinks.REPORT_SCHEMA)
 
 
 def blocked_alerts(spark: SparkSession, output: str) -> DataFrame:
@@ -138,9 +145,6 @@ def blocked_alerts(spark: SparkSession, output: str) -> DataFrame:
 
 # --- credit limits ------------------------------------------------------------------------------
 
-LIMIT_COLUMNS = ["customer_id", "credit_limit", "line_no"]
-
-
 LIMIT_SCHEMA = StructType([StructField("customer_id", LongType()), StructField("credit_limit", LongType()),
                            StructField("line_no", LongType())])
 
@@ -150,16 +154,14 @@ def start_latest_limits_stream(limits: DataFrame, output: str, checkpoint: str,
     """Maintain the latest limit per debtor (highest ``line_no``) while assignments
     stream in, in any order; an older line arriving late changes nothing."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        path = f"{output}/current"
-        version = snapshots.newest_version(batch.sparkSession, path) + 1
-        snapshots.write_snapshot(batch.select(*LIMIT_COLUMNS), path, version)
+        keyed.write_changes(batch, f"{output}/current", ["customer_id"], LIMIT_SCHEMA)
 
-    return start_batches(latest_credit_limit(limits), "complete", handle, checkpoint, available_now)
+    return start_batches(latest_credit_limit(limits), "update", handle, checkpoint, available_now)
 
 
 def current_limits(spark: SparkSession, output: str) -> DataFrame:
     """The current limits: one row per debtor."""
-    return snapshots.read_snapshot(spark, f"{output}/current", LIMIT_SCHEMA)
+    return keyed.read_keyed(spark, f"{output}/current", ["customer_id"], LIMIT_SCHEMA)
 
 
 # --- export lines -------------------------------------------------------------------------------

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from creditguard.config import RunSettings
-from creditguard.operators import portfolio, report
+from creditguard.operators import clean, exports, portfolio, report
 from creditguard.sources import tables
 
 
@@ -42,3 +44,22 @@ def test_an_empty_report_has_a_row_for_each_policy(spark):
     rows = spark.createDataFrame([], "Credit_Limit_Exhaustion double, Due_In_Percent_Of_Total double, Oldest_Invoice int")
     counts = portfolio.blocked_counts_by_policy(rows).collect()
     assert len(counts) == 80 and all(row["blocked"] == row["customers"] == 0 for row in counts)
+
+
+def test_exports_shuffle_no_line_text_and_spread_a_large_file(spark, sf001):
+    lines, files = tables.export_lines(spark, sf001), tables.export_files(spark, sf001)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    plan = _formatted_plan(exports.repeated_export_lines(lines))
+    counted = [block for block in plan.split("\n\n") if ") Exchange\n" in block and "count#" in block]
+    assert counted and not any(" line#" in block or "[line#" in block for block in counted)
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        one_file = clean.clean_invoices(lines).withColumn("export_id", F.lit(files.first()["export_id"]))
+        rows = exports.reports_per_export(one_file, files, clean.latest_limits_from_file(tables.limit_lines(spark, sf001)),
+                                          RunSettings())
+        # The first exchange deals one file's items by debtor and date, after partial sums.
+        first = [block for block in _formatted_plan(rows).split("\n\n") if ") Exchange\n" in block][0]
+        keys = first.split("hashpartitioning(")[1]
+        assert "customer_id" in keys and "due_date" in keys
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -6,12 +6,13 @@ import datetime as dt
 import os
 
 import golden
+import pytest
 from pyspark.sql import functions as F
 
 from creditguard.config import RunSettings
 from creditguard.operators import history, report
 from creditguard.plans import jobs
-from creditguard.sinks import snapshots
+from creditguard.sinks import keyed
 from creditguard.sinks import tables as sinks
 from creditguard.sources.tables import CREDIT_LIMITS, OPEN_ITEMS, SCHEMAS
 
@@ -114,13 +115,22 @@ def test_blocked_duration_against_brute_force(spark):
     assert got == expected
 
 
-def test_a_broken_write_leaves_the_last_snapshot_readable(spark, scratch):
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
-    table = f"{scratch}/current"
-    assert snapshots.read_snapshot(spark, table, rows.schema).count() == 0
-    for version in (1, 2, 3):
-        assert snapshots.newest_version(spark, table) == version - 1
-        snapshots.write_snapshot(rows.withColumn("v", F.lit(str(version))), table, version)
-    os.remove(f"{table}/odd/_SUCCESS")
-    assert {r.v for r in snapshots.read_snapshot(spark, table, rows.schema).collect()} == {"2"}
-    assert sorted(os.listdir(table)) == ["even", "odd"]
+def test_keyed_table_over_many_versions_and_a_broken_write(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed, "CHANGES", 3)
+    schema = spark.createDataFrame([], "k int, other int, v string").schema
+    table, expected = f"{scratch}/t", {}
+    assert keyed.read_keyed(spark, table, ["k", "other"], schema).count() == 0
+    for version in range(1, 12):
+        rows = [(k, None, f"{version}") for k in (version % 4, version % 7 + 10)]
+        expected |= {k: v for k, _, v in rows}
+        changed = spark.createDataFrame(rows, schema)
+        broken = changed.withColumn("v", F.raise_error(F.lit("stopped while writing")).cast("string"))
+        with pytest.raises(Exception, match="stopped while writing"):
+            keyed.write_changes(broken, table, ["k", "other"], schema)
+        assert keyed.newest_version(spark, table) == version - 1
+        keyed.write_changes(changed, table, ["k", "other"], schema)
+        found = keyed.read_keyed(spark, table, ["k", "other"], schema).collect()
+        assert len(found) == len(expected) and {r.k: r.v for r in found} == expected
+    keyed.write_changes(changed.limit(0), table, ["k", "other"], schema)
+    assert keyed.newest_version(spark, table) == 11
+

@@ -85,6 +85,21 @@ def test_resumed_stream_takes_a_later_day_and_new_limits(spark, scratch):
     assert found == {(2, "blocked", 1), (1, "blocked", 2), (2, "released", 2), (3, "blocked", 2)}
 
 
+def test_a_batch_writes_only_what_it_changes(spark, scratch):
+    day = dt.date(2026, 6, 1)
+    items = spark.range(500).select(F.col("id").alias("customer_id"), F.lit(day).alias("due_date"),
+                                    F.lit(10).cast("decimal(18,2)").alias("amount"))
+    given = spark.createDataFrame([(1, 1000, 1)], "customer_id long, credit_limit long, line_no long")
+    settings = RunSettings(as_of=dt.datetime(2026, 6, 30, 12))
+    for rows in (items, items.where("customer_id % 50 = 0")):
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(items.schema).parquet(f"{scratch}/in")
+        rs.start_credit_report_stream(stream, given, settings, f"{scratch}/out", f"{scratch}/progress").awaitTermination()
+    for table in ("totals", "report"):
+        assert spark.read.parquet(f"{scratch}/out/{table}/even/change-2").count() == 10
+    assert rs.current_report(spark, f"{scratch}/out").count() == 500
+
+
 def test_latest_limits_stream_any_order(spark, sf001, scratch):
     parts = _split_table(spark, sf001, tables.CREDIT_LIMITS, scratch, 3, [F.col("line_no").desc()])
     folder = f"{scratch}/live"
