@@ -33,7 +33,7 @@ def listed_tables() -> Iterator[list[str]]:
     try:
         yield tables
     finally:
-        _listing.remove(tables)
+        _listing.pop()
 
 
 def remove_tables(spark: SparkSession, tables: list[str]) -> None:
