@@ -31,6 +31,8 @@ UNDETERMINED = "und"
 LETTER = r"\p{L}"
 TRAINING_ROWS = 400
 TRAINING_CHARS = 20_000
+ALL_TRAINING_ROWS = 20_000
+MAX_LANGUAGES = 500
 FEATURES = 1 << 18
 SEQUENCE_WORDS = 64
 BATCH_CHARS = 2_000_000
@@ -196,19 +198,28 @@ def _portions(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
         yield rows, portion
 
 
-def train_field(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageField:
+def train_field(docs: DataFrame, training_rows: int = TRAINING_ROWS, training_chars: int = TRAINING_CHARS,
+                all_training_rows: int = ALL_TRAINING_ROWS, max_languages: int = MAX_LANGUAGES) -> LanguageField:
     """Train on ``training_rows`` rows of each ``lang`` in ``docs``, or all if it has fewer, chosen by hash
-    among those whose ``text`` has letters. Of a long text, ``TRAINING_CHARS`` characters from its
-    first letter on are used. Equal rows count once."""
+    among those whose ``text`` has letters. Of a long text, ``training_chars`` characters from its
+    first letter on are used. Equal rows count once.
+
+    ``all_training_rows`` bounds the whole sample; with very many languages each gets fewer rows. The
+    field takes 1 MiB for each language. More than ``max_languages`` are an error, as they point to
+    a ``lang`` column that holds something else.
+    """
     usable = docs.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(LETTER)).select(
         "lang", "text", F.xxhash64("doc_id", "text").alias("order"))
     # Large languages are thinned out to a few times the rows before these are ordered.
     sizes = usable.groupBy("lang").agg(F.approx_count_distinct("order").alias("texts"))  # one row per language
     few = F.pmod("order", F.lit(1 << 30)) * F.col("texts") < (4 * training_rows << 30)
-    passage = F.substring(F.regexp_replace("text", r"\A\P{L}++", ""), 1, TRAINING_CHARS)
+    passage = F.substring(F.regexp_replace("text", r"\A\P{L}++", ""), 1, training_chars)
     sample = usable.join(F.broadcast(sizes), "lang").where(few).groupBy("lang", "order").agg(F.first(passage).alias("text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    rows = sample.withColumn("place", place).where(F.col("place") <= training_rows).orderBy("lang", "place").collect()
+    rows = sample.withColumn("place", place).where(F.col("place") <= training_rows)
+    rows = sorted(rows.orderBy("place", "lang").limit(all_training_rows).collect(), key=lambda row: (row["lang"], row["place"]))
+    if (found := len({row["lang"] for row in rows})) > max_languages:
+        raise ValueError(f"{found} languages in the training rows, at most {max_languages} can be learned")
     return LanguageField.train([row["text"] for row in rows], [row["lang"] for row in rows])
 
 

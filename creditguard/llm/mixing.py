@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditguard.llm.running import with_running_total
-from creditguard.llm.storage import ROW_KEY, stored, with_row_key
+from creditguard.llm.storage import FILE, ROW, repeated_rows, with_places
+from creditguard.sinks.intermediate import stored
 from creditguard.sources.tables import read_table
 
 BLOCK_WORDS = 1024
@@ -141,14 +142,11 @@ def mix(sized: DataFrame, sources: DataFrame, block_words: int = BLOCK_WORDS, se
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it up. A row goes in whole with its first
     word; columns stay as they are."""
-    docs = with_row_key(docs)
-    sized = stored(sized_documents(docs, F.xxhash64("text").alias("content"), F.col(ROW_KEY)), "sized-documents")
+    docs = with_places(docs)
+    sized = stored(sized_documents(docs, F.xxhash64("text").alias("content"), F.col(FILE), F.col(ROW)), "sized-documents")
     pieces = mix(sized, stored(source_targets(sized), "source-targets"), **settings)
-    copies = (pieces.where("slot is not null and start = 0").groupBy(F.col(ROW_KEY).alias("key"))
-              .agg(F.count("*").cast("int").alias("copies")))
-    rows = docs.join(copies, docs[ROW_KEY] == copies["key"])
-    return rows.select(*[docs[c] for c in docs.columns if c != ROW_KEY], F.explode(
-        F.array_repeat(F.lit(0), copies["copies"])).alias("copy of the mix")).drop("copy of the mix")
+    times = pieces.where("slot is not null and start = 0").groupBy(FILE, ROW).agg(F.count("*").alias("times"))
+    return repeated_rows(docs, times, MAX_REPEATS)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ Sources are served by deficit round-robin. In each round a source is credited wi
 share of a window of tokens and hands over documents until the credit is used up; what
 the last document takes too much, or an empty queue leaves, is carried to the next
 round. So every window holds the sources in their target proportions, to within a
-document each.
+document each. By default a window has as many sequences as there are sources.
 
 A document belongs to the round in which its first token falls due, and that follows
 from its position in the queue of its source. Queue positions are running totals over
@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditguard.llm.encoding import text_encoder
-from creditguard.llm.storage import share_package, stored
+from creditguard.llm.storage import share_package
+from creditguard.sinks.intermediate import stored
 from creditguard.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
-WINDOW_SEQUENCES = 1024
+MIN_WINDOW_SEQUENCES = 8
 END_ID = 0
 
 
@@ -78,13 +79,15 @@ def _cut(batches: Iterator[pa.RecordBatch], id_type: str, sequence_tokens: int)
 
 
 def pack(docs: DataFrame, tokenizer_path: str | None = None, weights: Mapping[str | None, float] | None = None,
-         sequence_tokens: int = SEQUENCE_TOKENS, window_sequences: int = WINDOW_SEQUENCES,
+         sequence_tokens: int = SEQUENCE_TOKENS, window_sequences: int | None = None,
          end_id: int = END_ID) -> DataFrame:
     """Pack every row of ``docs`` (``doc_id``, ``text``, ``source``; other columns are ignored).
 
     ``weights`` are the target proportions of the sources (sources not named weigh 1);
     by default each source weighs what it holds, so all queues last to the end. Once a
-    queue is empty, the others share its place in proportion.
+    queue is empty, the others share its place in proportion. The proportions hold in every
+    window of ``window_sequences``, by default the number of sources, but 8 at least: then the table
+    of whose turn it is grows with the tokens and not with sources times windows.
 
     A null or empty text is its end token alone, a null source is a source of its own,
     and repeated rows are packed each on their own. An empty table gives no rows.
@@ -109,10 +112,10 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, weights: Mapping[st
         weight = F.lit(1.0)
         for source, value in weights.items():
             weight = F.when(F.col("queue") == ("" if source is None else f"={source}"), float(value)).otherwise(weight)
-    window_tokens = float(sequence_tokens * window_sequences)
-    total = queues.agg(F.sum(weight).alias("all_weights"))
+    window = F.lit(window_sequences) if window_sequences else F.greatest(F.count("*"), F.lit(MIN_WINDOW_SEQUENCES))
+    total = queues.agg(F.sum(weight).alias("all_weights"), (window * float(sequence_tokens)).alias("window_tokens"))
     queues = queues.crossJoin(F.broadcast(total)).select(  # one row
-        "queue", "queue_tokens", (weight / F.col("all_weights") * window_tokens).alias("quantum"))
+        "queue", "queue_tokens", (weight / F.col("all_weights") * F.col("window_tokens")).alias("quantum"))
     parts = stored(parts.drop("queue_tokens").join(queues, "queue"), "queue-parts")
     queues = parts.groupBy("queue").agg(F.first("queue_tokens").alias("queue_tokens"), F.first("quantum").alias("quantum"))
 

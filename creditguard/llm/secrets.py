@@ -44,12 +44,12 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
 # A private key reaches to its END line, which is the next line of dashes. If that is missing, the
-# key is cut off and reaches as far as its lines of base64 do. Repetitions of groups are bounded,
-# as long ones overflow the stack; no key comes near the bounds.
+# key is cut off and reaches as far as its lines of base64 do. Repeated groups are possessive, so they
+# need no stack however long the key is.
 PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
-    r"[^-]*+(?:-(?!----)[^-]*+){0,200}+-----END [A-Z ]*PRIVATE KEY-----"
-    r"|(?:\s*[A-Za-z-]+: [^\r\n]+){0,5}(?:[\s\\rn]*[A-Za-z0-9+/=]{32,}+){1,500}+(?:[\r\n]+[A-Za-z0-9+/=]+(?![^\r\n]))?)?")
+    r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:\s*[A-Za-z-]+: [^\r\n]+){0,5}+(?:[\s\\rn]*[A-Za-z0-9+/=]{32,}+)++(?:[\r\n]+[A-Za-z0-9+/=]+(?![^\r\n]))?)?")
 # Published formats of keys that services issue.
 SERVICE_RULES = (
     SecretRule("private_key", PRIVATE_KEY),

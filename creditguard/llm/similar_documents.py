@@ -25,8 +25,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditguard.llm.components import components
-from creditguard.llm.storage import ROW_KEY, share_package, stored, with_row_key
+from creditguard.llm.storage import FILE, ROW, repeated_rows, share_package, with_places
+from creditguard.operators.components import components
+from creditguard.sinks.intermediate import stored
 from creditguard.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -34,6 +35,7 @@ PERCENT = 80
 GROUP_TEXTS = 128
 SLICE_TEXTS = 1024
 BATCH_SHINGLES = 2_000_000
+RANGE_SHINGLES = 5_000_000
 
 
 class WordHashes(dict):
@@ -188,17 +190,18 @@ def _compare(members: pd.DataFrame, asked: pd.DataFrame, percent: int) -> pd.Dat
     return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
 
-def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT,
+                      places: tuple[str, ...] = ()) -> DataFrame:
     """Group the rows of ``docs`` whose shingle sets have ``percent`` of their union in common.
 
     Reads ``doc_id`` (an integer) and ``text`` alone, whatever other columns there are. Returns
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that a row is linked with
     directly or over others, itself included. A text that is null or has no words has no
-    shingles and is linked with nothing; repeated rows are linked with each other.
+    shingles and is linked with nothing; repeated rows are linked with each other. If columns are
+    named as ``places``, ``component_id`` is a number of the group instead, and they are returned, too.
     """
     spark = docs.sparkSession
     share_package(spark)
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,11 +210,18 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
                 own = shingles(text.as_py(), width)
                 sizes.append(len(own))
                 sets.append(_set_id(own))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(sets, pa.int64())],
-                                             ["doc_id", "n_shingles", "set_id"])
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    measured = stored(texts.mapInArrow(measure, "doc_id long, n_shingles long, set_id long"), "shingle-sets")
+            names = [name for name in batch.schema.names if name != "text"]
+            yield pa.RecordBatch.from_arrays([*[batch[name] for name in names], pa.array(sizes, pa.int64()), pa.array(sets, pa.int64())],
+                                             [*names, "n_shingles", "set_id"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *places, "text")
+    schema = ", ".join(["doc_id long", *[f"`{name}` long" for name in places], "n_shingles long, set_id long"])
+    measured = texts.mapInArrow(measure, schema)
+    if places:
+        measured = measured.withColumnRenamed("doc_id", "given_id").withColumn("doc_id", F.monotonically_increasing_id())
+    measured = stored(measured, "shingle-sets")
+    total = measured.agg(F.sum("n_shingles")).first()[0] or 0
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // RANGE_SHINGLES))
     first = measured.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
 
     packed = "sets binary, sizes binary, counts binary, tokens binary"
@@ -244,20 +254,17 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     first = first.join(found, first["first_id"] == found["node"], "left").select(
         "set_id", F.coalesce("component", "first_id").alias("first_id"))
     return measured.join(first, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("component_id"))
+        F.col("given_id" if places else "doc_id").alias("doc_id"), "n_shingles",
+        F.coalesce("first_id", "doc_id").alias("component_id"), *places)
 
 
 def one_of_each_group(docs: DataFrame, **settings) -> DataFrame:
     """One row of each group of similar ones in ``docs``: that with the smallest ``doc_id``, a null one
     last. Rows that share a ``doc_id`` are told apart."""
-    docs = with_row_key(docs)
-    found = similar_documents(docs.select(F.col(ROW_KEY).alias("doc_id"), "text"), **settings)
-    found = found.select(F.col("doc_id").alias("key"), F.col("component_id").alias("group"))
-    rows = docs.select(F.col(ROW_KEY).alias("key"), F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY).alias("place"))
-    found = stored(found.join(rows, "key"), "grouped-rows")
-    kept = found.groupBy("group").agg(F.min("place").alias("first")).select(F.col("first").getField(ROW_KEY).alias("key"))
-    similar = found.select("key").join(kept, "key", "left_anti")
-    return docs.join(similar, docs[ROW_KEY] == similar["key"], "left_anti").drop(ROW_KEY)
+    docs = with_places(docs)
+    found = similar_documents(docs, places=(FILE, ROW), **settings)
+    kept = found.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", FILE, ROW)).alias("kept"))
+    return repeated_rows(docs, kept.select(f"kept.`{FILE}`", f"kept.`{ROW}`", F.lit(1).alias("times")), 1)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,5 @@
-"""What the operators share: tables that a job writes once and reads several times, and
-the package itself on the workers."""
+"""What the operators share: decisions about single rows of a table, and the package itself on
+the workers."""
 
 from __future__ import annotations
 
@@ -7,33 +7,48 @@ import shutil
 import tempfile
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditguard.session import work_folder
+from creditguard.sinks.intermediate import stored
 
-ROW_KEY = "key of the row"
+FILE, ROW = "file of the row", "row of the file"
+BLOCK = "block of rows"
 
 _shared_with: dict[str, str] = {}
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as Parquet to the shared work folder and read back.
+def with_places(docs: DataFrame) -> DataFrame:
+    """``docs`` with the place of each row: a hash of its Parquet file's path, and its number there.
 
-    Later steps neither repeat the work before it nor depend on executors that hold
-    its blocks, and they agree on every value even where a rerun would not.
+    What is decided about a row finds back to it by its place, also where ``doc_id`` is repeated or
+    null, without a copy of the table. Only rows that don't come straight from Parquet files
+    are stored first.
     """
-    path = work_folder(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    place = [F.xxhash64("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias(ROW)]
+    try:
+        return docs.select("*", *place)
+    except AnalysisException:
+        return stored(docs, "rows-with-places").select("*", *place)
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs``, stored with a number of its own for each row in the column ``ROW_KEY``.
+def repeated_rows(placed: DataFrame, times: DataFrame, most: int) -> DataFrame:
+    """The rows of ``placed`` (from ``with_places``), each as often as the column ``times`` of the table
+    ``times`` says for its place, at most ``most`` times; rows without an entry go.
 
-    What is decided about a row finds back to it by this key, also where ``doc_id`` is repeated or null.
+    The numbers of 64 neighbouring rows are packed into a few integers, bit by bit. So the table is
+    small enough to be sent to the texts, up to tens of millions of rows, instead of texts to it.
     """
-    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
+    bits = [f"bit {k}" for k in range(most.bit_length())]
+    place = F.expr(f"cast(`{ROW}` % 64 as int)")
+    packed = times.groupBy(FILE, F.floor(F.col(ROW) / 64).alias(BLOCK)).agg(*[
+        F.expr(f"bit_or(if(times & {1 << k} != 0, shiftleft(1L, cast(`{ROW}` % 64 as int)), 0L))").alias(bit)
+        for k, bit in enumerate(bits)])
+    found = placed.withColumn(BLOCK, F.floor(F.col(ROW) / 64)).join(stored(packed, "row-decisions"), [FILE, BLOCK])
+    count = sum((F.getbit(bit, place).cast("int") * (1 << k) for k, bit in enumerate(bits)), F.lit(0))
+    names = [name for name in placed.columns if name not in (FILE, ROW)]
+    return found.select(*[F.col(f"`{name}`") for name in names], F.explode(F.array_repeat(F.lit(0), count)).alias(BLOCK)).drop(BLOCK)
 
 
 def share_package(spark: SparkSession) -> None:

@@ -223,8 +223,10 @@ def read_token_files(keys: DataFrame, folder: str) -> DataFrame:
                          pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                         ["doc_id", "start", "n_tokens", "ids"])
 
+    # Keys are few bytes; without a number Spark would read all shards in one task.
+    tasks = max(len(names), 1)
     kind = keys.schema["doc_id"].dataType.simpleString()
-    return (keys.select("doc_id").distinct().repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    return (keys.select("doc_id").distinct().repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id")
             .mapInArrow(read, f"doc_id {kind}, start long, n_tokens long, ids binary"))
 
 
