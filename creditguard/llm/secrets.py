@@ -1,20 +1,21 @@
 """Find credentials in documents through a trigram index.
 
 Each rule's regular expression gives a Boolean query over trigrams: every alternative text
-of the rule needs all trigrams of its literal parts. The index keeps one posting column
-per trigram, which says for every document whether it holds the trigram. The query
-intersects and unites posting columns, and only documents that it leaves are searched with
-the expression. Rules with an alternative that needs no trigram search every document.
-
-Posting columns lie beside their documents, so candidates need neither a join nor a shuffle
-of texts.
+of the rule needs all trigrams of its literal parts. The index is inverted: for each trigram
+and block of 64 neighbouring rows it keeps a posting, an integer whose bits say which of the
+rows hold the trigram. The query intersects and unites postings, and only the rows that it
+leaves are searched with the expression. Rules with an alternative that needs no trigram
+search every row.
+
+What the query leaves is about a byte per row, so Spark can send it to the texts for up to
+some ten million rows; beyond its broadcast limit the texts are shuffled once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 from re import _constants as sre
 from re import _parser as parser
 
@@ -22,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditguard.llm.spans import SPAN_TYPE, count_of, listed, masked, matches
+from creditguard.llm.storage import BLOCK, FILE, ROW, with_places
+from creditguard.sinks.intermediate import stored
 from creditguard.sources.tables import read_table
 
 GAP = "\0"
@@ -100,19 +103,37 @@ def trigram_query(pattern: str) -> list[list[str]]:
 
 
 def _posting(trigram: str) -> str:
-    return "has_" + "_".join(f"{ord(c):x}" for c in trigram)
+    return "rows with " + "_".join(f"{ord(c):x}" for c in trigram)
 
 
-def with_postings(docs: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
-    """``docs`` (with ``text``) and the posting column of every trigram that the rules ask for."""
+def trigram_index(placed: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
+    """The postings of every trigram that the rules ask for, by block of rows of ``placed`` (with ``text``
+    and the columns of ``with_places``)."""
     trigrams = sorted({t for rule in rules for needed in trigram_query(rule.pattern) for t in needed})
-    lowered = docs.withColumn("lowered", F.lower("text"))
-    return lowered.select("*", *[F.col("lowered").contains(t).alias(_posting(t)) for t in trigrams]).drop("lowered")
+    bit = F.expr(f"shiftleft(1L, cast(`{ROW}` % 64 as int))")
+    lowered = placed.select(FILE, F.floor(F.col(ROW) / 64).alias(BLOCK), bit.alias("bit"), F.lower("text").alias("lowered"))
+    held = lowered.select(FILE, BLOCK, *[
+        F.when(F.col("lowered").contains(t), F.col("bit")).otherwise(F.lit(0).cast("long")).alias(_posting(t)) for t in trigrams])
+    return held.groupBy(FILE, BLOCK).agg(*[F.bit_or(_posting(t)).alias(_posting(t)) for t in trigrams] or [F.count("*").alias("rows")])
+
+
+def candidates(index: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
+    """For each rule's kind that needs trigrams, the rows of each block that may match; blocks without any
+    are left out."""
+    found = {}
+    for rule in rules:
+        alternatives = [reduce(Column.bitwiseAND, [F.col(_posting(t)) for t in needed]) for needed in trigram_query(rule.pattern)]
+        if alternatives:
+            found[rule.kind] = reduce(Column.bitwiseOR, alternatives).alias(rule.kind)
+    rows = index.select(FILE, BLOCK, *found.values())
+    return rows.where(reduce(or_, [F.col(kind) != 0 for kind in found], F.lit(False)))
 
 
 def _candidate(rule: SecretRule) -> Column:
-    alternatives = [reduce(and_, [F.col(_posting(t)) for t in needed]) for needed in trigram_query(rule.pattern)]
-    return reduce(or_, alternatives) if alternatives else F.lit(True)
+    """Whether the index leaves the row for this rule."""
+    if not trigram_query(rule.pattern):
+        return F.lit(True)
+    return F.getbit(F.coalesce(F.col(f"candidates.{rule.kind}"), F.lit(0).cast("long")), F.expr(f"cast(`{ROW}` % 64 as int)")) == 1
 
 
 def _found(order: int, rule: SecretRule) -> Column:
@@ -132,19 +153,29 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
     then by order of the rules; other columns are ignored, repeated rows are searched each
     on their own, and an empty table gives no rows.
     """
-    return _with_secrets(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), rules)
+    placed = with_places(docs)
+    texts = placed.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), FILE, ROW)
+    return search(texts, stored(candidates(trigram_index(placed, rules), rules), "secret-candidates"), rules)
 
 
-def _with_secrets(texts: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
+def search(placed: DataFrame, left: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
+    """``placed`` without the columns of its places, but with ``secrets``: the spans of each rule in the
+    rows that the table ``left`` (see ``candidates``) has for it."""
+    kinds = [name for name in left.columns if name not in (FILE, BLOCK)]
+    marked = left.select(FILE, BLOCK, F.struct(*kinds, F.lit(True).alias("any row")).alias("candidates"))
     found = [_found(order, rule) for order, rule in enumerate(rules)]
     spans = F.transform(F.array_sort(F.concat(*found)), lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lit(1.0).alias("score")))
-    return with_postings(texts, rules).select(*texts.columns, spans.cast(SPAN_TYPE).alias("secrets"))
+    rows = placed.withColumn(BLOCK, F.floor(F.col(ROW) / 64)).join(marked, [FILE, BLOCK], "left")
+    names = [name for name in placed.columns if name not in (FILE, ROW)]
+    return rows.select(*names, spans.cast(SPAN_TYPE).alias("secrets"))
 
 
 def with_masked_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, mask: str = "<secret>") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``mask``; other columns and null texts stay."""
-    searched = _with_secrets(docs.select(F.struct(*docs.columns).alias("row"), "text"), rules)
+    placed = with_places(docs)
+    rows = placed.select(F.struct(*docs.columns).alias("row"), "text", FILE, ROW)
+    searched = search(rows, stored(candidates(trigram_index(placed, rules), rules), "secret-candidates"), rules)
     text = masked(F.col("text"), F.col("secrets"), mask)
     return searched.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
