@@ -146,8 +146,9 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, weights: Mapping[st
               + F.coalesce(F.sum("now").over(order.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)))
     turns = stored(turns.select("queue", "round", others.alias("others")), "queue-turns")
 
+    # The turns grow with the tokens, so they are never broadcast: the ids are shuffled once, at any size.
     id_type = "<u2" if text_encoder(tokenizer_path).id_type == "<u2" else "<u4"
-    stream = placed.join(turns, ["queue", "round"]).select(
+    stream = placed.join(turns.hint("merge"), ["queue", "round"]).select(
         "doc_id", F.expr("nullif(queue, '')").alias("queue"), "doc_tokens", "ids", (F.col("position") + F.col("others")).alias("place"))
     stream = stream.select("doc_id", F.expr("substring(queue, 2)").alias("source"), "doc_tokens", "ids", "place")
     kind = docs.schema["doc_id"].dataType.simpleString()
