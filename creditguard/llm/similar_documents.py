@@ -35,7 +35,7 @@ PERCENT = 80
 GROUP_TEXTS = 128
 SLICE_TEXTS = 1024
 BATCH_SHINGLES = 2_000_000
-RANGE_SHINGLES = 5_000_000
+RANGE_SHINGLES = 2_000_000
 
 
 class WordHashes(dict):
