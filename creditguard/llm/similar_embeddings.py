@@ -8,7 +8,8 @@ the error, and then in double precision.
 Links are never wrong; with twelve tables about one in a thousand at the threshold is missed.
 
 Large buckets are cut into chunks, and pairs of chunks are compared in tasks of their own. A
-pair that meets in several buckets counts in the first of them alone.
+pair that meets in several buckets counts in the first of them alone: where near copies fill the
+same buckets over and over, the later ones cost one matrix product and list no pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ KEYS = HASHES + 1
 CHUNK_ROWS = 1024
 RUN = ["bucket", "one", "other"]
 SMALL_RUN = 32
+COMMON_BUCKETS = 64
 SEED = 20
 
 
@@ -92,29 +94,52 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return table
 
 
-def _near_pairs(rows: pa.Table, starts: np.ndarray, vectors: np.ndarray, slack: np.ndarray,
-                cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows of the same run whose product and ``slack`` reach ``cosine``: those of all small
-    runs at once, then those of each large one. Runs of two chunks give pairs across them alone."""
-    chunk, two = rows["chunk"].to_numpy(), rows["one"].to_numpy() != rows["other"].to_numpy()
+def _sides(rows: pa.Table, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a run that are compared with each other: two chunks, or one with itself."""
+    own = np.arange(begin, end)
+    if rows["one"][begin].as_py() == rows["other"][begin].as_py():
+        return own, own
+    first = rows["chunk"].slice(begin, end - begin).to_numpy() == rows["one"][begin].as_py()
+    return own[first], own[~first]
+
 
-    def wanted(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        kept = (chunk[a] != chunk[b]) == two[a]
-        return a[kept], b[kept]
+def _near(vectors: np.ndarray, slack: np.ndarray, a: np.ndarray, b: np.ndarray, cosine: float) -> np.ndarray:
+    """Which rows ``a`` and ``b`` have a product that reaches ``cosine`` with their ``slack``, as a matrix."""
+    near = vectors[a] @ vectors[b].T + slack[a][:, None] + slack[b] >= cosine
+    return np.triu(near, 1) if a is b else near
 
+
+def _small_pairs(rows: pa.Table, starts: np.ndarray, vectors: np.ndarray, slack: np.ndarray,
+                 cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Near pairs of rows of the same run, of all small runs at once. Runs of two chunks give pairs
+    across them alone."""
+    chunk, two = rows["chunk"].to_numpy(), rows["one"].to_numpy() != rows["other"].to_numpy()
     sizes = np.diff(starts)
     run, small = np.repeat(np.arange(len(sizes)), sizes), sizes <= SMALL_RUN
-    found = []
+    found = [(np.array([], int), np.array([], int))]
     for step in range(1, sizes[small].max(initial=0)):
         a = np.flatnonzero(small[run[:-step]] & (run[step:] == run[:-step]))
         near = np.einsum("ij,ij->i", vectors[a], vectors[a + step]) + slack[a] + slack[a + step] >= cosine
         found.append((a[near], a[near] + step))
-    if found:
-        yield wanted(*map(np.concatenate, zip(*found)))
-    for begin, end in zip(starts[:-1][~small], starts[1:][~small]):
-        own, extra = vectors[begin:end], slack[begin:end]
-        a, b = np.nonzero(np.triu(own @ own.T + extra[:, None] + extra >= cosine, 1))
-        yield wanted(a + begin, b + begin)
+    a, b = map(np.concatenate, zip(*found))
+    kept = (chunk[a] != chunk[b]) == two[a]
+    return a[kept], b[kept]
+
+
+def _large_runs(starts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where the runs begin and end that ``_small_pairs`` leaves out."""
+    large = np.diff(starts) > SMALL_RUN
+    return zip(starts[:-1][large], starts[1:][large])
+
+
+def _met_before(keys: np.ndarray, bucket: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which rows ``a`` and ``b`` of ``bucket`` share one of the most common buckets before it, as a matrix."""
+    both = np.union1d(a, b)
+    before, sizes = np.unique(keys[both][keys[both] < bucket], return_counts=True)
+    common = before[np.argsort(-sizes, kind="stable")[:COMMON_BUCKETS]]
+    within = np.stack([(keys == key).any(axis=1) for key in common], axis=1).astype(np.float32) if len(common) else (
+        np.zeros((len(keys), 1), np.float32))
+    return within[a] @ within[b].T > 0
 
 
 def _first_meeting(a: np.ndarray, b: np.ndarray, bucket: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -129,9 +154,9 @@ def _first_meeting(a: np.ndarray, b: np.ndarray, bucket: np.ndarray, keys: np.nd
     return own
 
 
-def _links(ids: np.ndarray, copies: np.ndarray, a: np.ndarray, b: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
-    """For each linked row: how many others it is linked with by the ``first`` pairs, and the smallest
-    id that its links lead to."""
+def _links(ids: np.ndarray, copies: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    """For each row of the pairs ``a`` and ``b``: how many others it is linked with, and the smallest id
+    that its links lead to."""
     order = np.argsort(ids, kind="stable")
     label = np.empty(len(ids), np.int64)
     label[order] = np.arange(len(ids))
@@ -142,7 +167,7 @@ def _links(ids: np.ndarray, copies: np.ndarray, a: np.ndarray, b: np.ndarray, fi
         if (lower == label).all():
             break
         label = lower
-    links = np.bincount(a[first], copies[b[first]], len(ids)) + np.bincount(b[first], copies[a[first]], len(ids))
+    links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
     linked = np.union1d(a, b)
     return pa.RecordBatch.from_pydict(
         {"class_id": ids[linked], "links": links[linked].astype(np.int64), "least": ids[order][label[linked]]})
@@ -192,15 +217,30 @@ def similar_embeddings(embeddings: DataFrame, cosine: float = COSINE, tables: in
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, starts in _runs(batches):
             rough = (_matrix(rows["rough"]) * rows["scale"].to_numpy()[:, None]).astype(np.float32)
-            for a, b in _near_pairs(rows, starts, rough, rows["slack"].to_numpy(), cosine):
-                yield from rows.select(["class_id", "chunk", *RUN]).take(pa.array(np.union1d(a, b))).to_batches()
+            slack, kept = rows["slack"].to_numpy(), np.zeros(len(rows), bool)
+            for own in _small_pairs(rows, starts, rough, slack, cosine):
+                kept[own] = True
+            for begin, end in _large_runs(starts):
+                a, b = _sides(rows, begin, end)
+                found = _near(rough, slack, a, b, cosine)
+                kept[a] |= found.any(axis=1)
+                kept[b] |= found.any(axis=0)
+            yield from rows.select(["class_id", "chunk", *RUN]).filter(pa.array(kept)).to_batches()
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, starts in _runs(batches):
             ids, copies, bucket = (rows[name].to_numpy() for name in ("class_id", "copies", "bucket"))
-            keys = _matrix(rows["buckets"])
-            for a, b in _near_pairs(rows, starts, _matrix(rows["unit"]), np.zeros(len(rows)), cosine):
-                yield _links(ids, copies, a, b, _first_meeting(a, b, bucket, keys))
+            keys, units, exact = _matrix(rows["buckets"]), _matrix(rows["unit"]), np.zeros(len(rows))
+            a, b = _small_pairs(rows, starts, units, exact, cosine)
+            first = _first_meeting(a, b, bucket, keys)
+            yield _links(ids, copies, a[first], b[first])
+            for begin, end in _large_runs(starts):
+                a, b = _sides(rows, begin, end)
+                fresh = ~_met_before(keys[begin:end], bucket[begin], a - begin, a - begin if a is b else b - begin)
+                if fresh.any():
+                    x, y = np.nonzero(_near(units, exact, a, b, cosine) & fresh)
+                    first = _first_meeting(a[x], b[y], bucket, keys)
+                    yield _links(ids[begin:end], copies[begin:end], a[x[first]] - begin, b[y[first]] - begin)
 
     vectors = stored(classes.select("class_id", "copies", "values").mapInArrow(
         hashed, "class_id long, copies long, unit array<double>, buckets array<long>, rough array<tinyint>, "
