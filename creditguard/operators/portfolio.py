@@ -57,21 +57,25 @@ def customers_without_limit(items: DataFrame, limits: DataFrame, settings: RunSe
         "Total_Open", "Total_Due", "Oldest_Invoice", "Blocked")
 
 
-ITEM_PARTS = 16
+PART_ITEMS = 1_000_000
 
 
 def overdue_items_of_blocked(items: DataFrame, report_rows: DataFrame, today: date) -> DataFrame:
     """Dunning worklist: overdue real invoices of every blocked debtor with their age.
 
-    The blocked debtors are semi-joined to the filtered items. Each is repeated once per
-    part, and items are dealt to parts by their number, so that the items of one very
-    large debtor spread over ``ITEM_PARTS`` tasks where the list is too large to broadcast.
+    The blocked debtors are semi-joined to the filtered items. A debtor with more than
+    ``PART_ITEMS`` of them is repeated once per part, and its items are dealt to parts by
+    their number, so that a join too large to broadcast spreads them over as many tasks as
+    they need. The list of such debtors has at most one row per ``PART_ITEMS`` items.
     """
     t = F.lit(today.isoformat()).cast("date")
-    blocked = report_rows.where(F.col("Blocked") == 1).select(
-        F.col("KdNr").alias("customer_id"), F.explode(F.sequence(F.lit(0), F.lit(ITEM_PARTS - 1))).alias("part"))
-    overdue = items.where((F.col("amount") > 0) & (F.col("due_date") <= t)).withColumn(
-        "part", F.pmod(F.xxhash64("item_id"), F.lit(ITEM_PARTS)).cast("int"))
+    overdue = items.where((F.col("amount") > 0) & (F.col("due_date") <= t)).select(
+        "item_id", "customer_id", "ledger", "due_date", "amount")
+    large = F.broadcast(overdue.groupBy("customer_id").agg(F.ceil(F.count("*") / PART_ITEMS).alias("parts")).where("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1))
+    blocked = report_rows.where(F.col("Blocked") == 1).select(F.col("KdNr").alias("customer_id")).join(
+        large, "customer_id", "left").select("customer_id", F.explode(F.sequence(F.lit(1), parts)).alias("part"))
+    overdue = overdue.join(large, "customer_id", "left").withColumn("part", F.pmod(F.xxhash64("item_id"), parts) + 1)
     return overdue.join(blocked, ["customer_id", "part"], "left_semi").select(
         "item_id", "customer_id", "ledger", "due_date", "amount",
         F.datediff(t, F.col("due_date")).cast("int").alias("days_overdue"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from creditguard.config import RunSettings
@@ -30,14 +32,26 @@ def test_dunning_list_pushes_filters_to_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(amount), IsNotNull(due_date), GreaterThan(amount,0.00)" in plan
 
 
-def test_a_large_debtor_is_spread_over_tasks(spark, sf001):
+def test_a_large_debtor_is_spread_over_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(portfolio, "PART_ITEMS", 5)
+    items = tables.open_items(spark, sf001)
+    largest = items.groupBy("customer_id").count().orderBy(F.desc("count")).first()["customer_id"]
+    rows = spark.createDataFrame([(largest, 1), (-1, 1)], "KdNr long, Blocked int")
+    today = RunSettings().today
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        rows = spark.createDataFrame([(100007, 1)], "KdNr long, Blocked int")
-        plan = _formatted_plan(portfolio.overdue_items_of_blocked(tables.open_items(spark, sf001), rows, RunSettings().today))
+        found = portfolio.overdue_items_of_blocked(items, rows, today)
+        plan = _formatted_plan(found)
+        tasks = found.groupBy(F.spark_partition_id()).count().count()
+        ids = sorted(row["item_id"] for row in found.collect())
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert plan.count("hashpartitioning(customer_id") == 2 and plan.count(", part#") >= 2
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(re.findall(r"hashpartitioning\(customer_id#\d+L, part#", plan)) == 2 and tasks > 2
+    due = items.where((F.col("customer_id") == largest) & (F.col("amount") > 0) & (F.col("due_date") <= F.lit(today)))
+    assert ids == sorted(row["item_id"] for row in due.collect()) and len(ids) > 10
 
 
 def test_an_empty_report_has_a_row_for_each_policy(spark):
