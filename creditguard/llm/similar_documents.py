@@ -9,6 +9,10 @@
    bounds the overlap with each member, and only a group that can reach the threshold is
    opened and compared member by member.
 
+A shingle that very many texts share would fill the memory of the task that counts it. Such common
+shingles are found first, from partial counts. They take the last places among the shingles by
+rarity and stay with their texts.
+
 Texts with equal sets count as one throughout. A group reports how its texts hang together,
 not every pair, so large groups of near copies stay small in the output. Links are exact.
 """
@@ -36,6 +40,10 @@ GROUP_TEXTS = 128
 SLICE_TEXTS = 1024
 BATCH_SHINGLES = 2_000_000
 RANGE_SHINGLES = 2_000_000
+COMMON_TEXTS = 20_000
+MOST_COMMON = 200_000
+BATCH_TEXTS = 10
+UNCOUNTED = 1 << 62
 
 
 class WordHashes(dict):
@@ -88,21 +96,75 @@ def _unpack(rows: pd.DataFrame, *names: str) -> list[np.ndarray]:
             *[np.frombuffer(b"".join(rows[name]), dtype=kind) for name, kind in zip(names, ("<u8", "<i8"))]]
 
 
-def _by_range(batches: Iterator[pa.RecordBatch], width: int, ranges: int) -> Iterator[pa.RecordBatch]:
-    """The shingles of all texts, dealt to hash ranges; one row per range and portion."""
+def _often_shared(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that at least ``BATCH_TEXTS`` of ``texts`` have, with the number of these texts."""
+    tokens = np.sort(np.concatenate(texts))
+    spread = BATCH_TEXTS - 1
+    found = np.unique(tokens[spread:][tokens[spread:] == tokens[:max(len(tokens) - spread, 0)]])
+    return found, np.searchsorted(tokens, found, "right") - np.searchsorted(tokens, found)
+
+
+def _measured(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Each row with the size and id of its shingle set instead of its text. Rows with a ``token`` follow
+    that stand for no document: a shingle that many texts of a portion have, and their number."""
+    seen, texts, total, fields = set(), [], 0, []
+
+    def shared() -> pa.RecordBatch:
+        tokens, uses = _often_shared(texts)
+        return pa.RecordBatch.from_arrays(
+            [*[pa.nulls(len(tokens), field.type) for field in fields], pa.nulls(len(tokens), pa.int64()),
+             pa.nulls(len(tokens), pa.int64()), pa.array(tokens.view(np.int64)), pa.array(uses, pa.int64())],
+            [*[field.name for field in fields], "n_shingles", "set_id", "token", "uses"])
+
+    for batch in batches:
+        sizes, sets = [], []
+        fields = [field for field in batch.schema if field.name != "text"]
+        for text in batch["text"]:
+            own = shingles(text.as_py(), width)
+            sizes.append(len(own))
+            sets.append(_set_id(own))
+            if len(own) and sets[-1] not in seen:
+                seen.add(sets[-1])
+                texts.append(own)
+                total += len(own)
+        none = pa.nulls(len(sizes), pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [*[batch[field.name] for field in fields], pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), none, none],
+            [*[field.name for field in fields], "n_shingles", "set_id", "token", "uses"])
+        if total >= BATCH_SHINGLES:
+            yield shared()
+            seen, texts, total = set(), [], 0
+    if texts:
+        yield shared()
+
+
+def _common_shingles(counted: DataFrame, total: int, common_texts: int) -> np.ndarray:
+    """Sorted hashes of the shingles that at least ``common_texts`` texts have by the partial counts, and at
+    least one in ``MOST_COMMON`` of all ``total`` shingles is: so there are never more than that."""
+    found = counted.groupBy("token").agg(F.sum("uses").alias("uses")).where(
+        F.col("uses") >= max(common_texts, -(-total // MOST_COMMON))).select("token").toPandas()
+    return np.sort(found["token"].to_numpy(dtype=np.int64).view(np.uint64))
+
+
+def _by_range(batches: Iterator[pa.RecordBatch], width: int, ranges: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The shingles of all texts, dealt to hash ranges; one row per range and portion. Those in ``common``
+    are dealt by their text instead, to as many ranges that follow."""
 
     def dealt(texts: dict[int, np.ndarray]) -> pa.RecordBatch:
         sets, sizes = np.array(list(texts), dtype=np.int64), np.array([len(x) for x in texts.values()])
         tokens = np.concatenate(list(texts.values()))
+        owner = np.repeat(np.arange(len(sets)), sizes)
         place = (tokens % np.uint64(ranges)).astype(np.int64)
+        if len(common):
+            known = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] == tokens
+            place[known] = ranges + sets[owner[known]] % ranges
         order = np.argsort(place, kind="stable")
-        owner, ends = np.repeat(np.arange(len(sets)), sizes)[order], np.searchsorted(place[order], np.arange(ranges + 1))
+        owner, place = owner[order], place[order]
+        starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
         rows = []
-        for k in range(ranges):
-            part = slice(ends[k], ends[k + 1])
-            own, counts = np.unique(owner[part], return_counts=True)
-            if len(own):
-                rows.append(_pack("range", k, sets[own], sizes[own], counts, tokens[order[part]]))
+        for begin, end in zip(starts, np.r_[starts[1:], len(place)]):
+            own, counts = np.unique(owner[begin:end], return_counts=True)
+            rows.append(_pack("range", int(place[begin]), sets[own], sizes[own], counts, tokens[order[begin:end]]))
         return pa.RecordBatch.from_pylist(rows)
 
     texts, total = {}, 0
@@ -119,7 +181,8 @@ def _by_range(batches: Iterator[pa.RecordBatch], width: int, ranges: int) -> Ite
 
 
 def _shared_shingles(rows: pd.DataFrame, ranges: int) -> pd.DataFrame:
-    """The shingles of one range that several texts have, with their number, by part of the sets."""
+    """The shingles of one range that several texts have, with their number, by part of the sets. Common
+    shingles have no number; all count as equally frequent, more than any other."""
     sets, sizes, tokens = _unpack(rows, "tokens")
     order = np.lexsort((sets, tokens))
     sets, sizes, tokens = sets[order], sizes[order], tokens[order]
@@ -127,6 +190,8 @@ def _shared_shingles(rows: pd.DataFrame, ranges: int) -> pd.DataFrame:
     sets, sizes, tokens = sets[kept], sizes[kept], tokens[kept]
     starts = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
     uses = np.repeat(np.diff(np.r_[starts, len(tokens)]), np.diff(np.r_[starts, len(tokens)]))
+    if rows["range"].iloc[0] >= ranges:
+        uses = np.full(len(tokens), UNCOUNTED)
     kept = uses > 1
     sets, sizes, tokens, uses = sets[kept], sizes[kept], tokens[kept], uses[kept]
     part = sets % ranges
@@ -191,7 +256,7 @@ def _compare(members: pd.DataFrame, asked: pd.DataFrame, percent: int) -> pd.Dat
 
 
 def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT,
-                      places: tuple[str, ...] = ()) -> DataFrame:
+                      places: tuple[str, ...] = (), common_texts: int = COMMON_TEXTS) -> DataFrame:
     """Group the rows of ``docs`` whose shingle sets have ``percent`` of their union in common.
 
     Reads ``doc_id`` (an integer) and ``text`` alone, whatever other columns there are. Returns
@@ -199,33 +264,26 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     directly or over others, itself included. A text that is null or has no words has no
     shingles and is linked with nothing; repeated rows are linked with each other. If columns are
     named as ``places``, ``component_id`` is a number of the group instead, and they are returned, too.
+    Shingles of at least ``common_texts`` texts are not counted in one task; the result is the same.
     """
     spark = docs.sparkSession
     share_package(spark)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, sets = [], []
-            for text in batch["text"]:
-                own = shingles(text.as_py(), width)
-                sizes.append(len(own))
-                sets.append(_set_id(own))
-            names = [name for name in batch.schema.names if name != "text"]
-            yield pa.RecordBatch.from_arrays([*[batch[name] for name in names], pa.array(sizes, pa.int64()), pa.array(sets, pa.int64())],
-                                             [*names, "n_shingles", "set_id"])
-
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *places, "text")
-    schema = ", ".join(["doc_id long", *[f"`{name}` long" for name in places], "n_shingles long, set_id long"])
-    measured = texts.mapInArrow(measure, schema)
+    schema = ", ".join(["doc_id long", *[f"`{name}` long" for name in places], "n_shingles long, set_id long, token long, uses long"])
+    measured = texts.mapInArrow(lambda batches: _measured(batches, width), schema)
     if places:
         measured = measured.withColumnRenamed("doc_id", "given_id").withColumn("doc_id", F.monotonically_increasing_id())
     measured = stored(measured, "shingle-sets")
+    counted = measured.where("token is not null")
+    measured = measured.where("token is null").drop("token", "uses")
     total = measured.agg(F.sum("n_shingles")).first()[0] or 0
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // RANGE_SHINGLES))
+    common = _common_shingles(counted, total, common_texts)
     first = measured.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
 
     packed = "sets binary, sizes binary, counts binary, tokens binary"
-    by_range = texts.select("text").mapInArrow(lambda batches: _by_range(batches, width, ranges), f"range long, {packed}")
+    by_range = texts.select("text").mapInArrow(lambda batches: _by_range(batches, width, ranges, common), f"range long, {packed}")
     shared = by_range.groupBy("range").applyInPandas(lambda rows: _shared_shingles(rows, ranges), f"part long, {packed}, uses binary")
     sets = shared.groupBy("part").applyInPandas(
         lambda rows: _candidates(rows, percent), "set_id long, size long, tokens binary, rarest array<long>, least long")
