@@ -5,8 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 PIECE_CHARS = 1 << 20
@@ -116,7 +115,24 @@ class TextEncoder(dict):
         return b"".join(found)
 
 
-@lru_cache(maxsize=1)
+_kept: dict[tuple, object] = {}
+
+
+def make_room() -> None:
+    """Drop what this Python worker keeps. Workers outlive their tasks, and the words that one stage
+    remembers would still fill an executor's memory in all later ones."""
+    _kept.clear()
+
+
+def kept(make: Callable, *arguments):
+    """``make(*arguments)``, made once and kept by this Python worker until a task needs something else."""
+    key = (make, *arguments)
+    if key not in _kept:
+        make_room()
+        _kept[key] = make(*arguments)
+    return _kept[key]
+
+
 def text_encoder(path: str | None = None) -> TextEncoder:
     """One encoder for each Python worker."""
-    return TextEncoder(path)
+    return kept(TextEncoder, path)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from creditguard.llm.encoding import pieces
+from creditguard.llm.encoding import make_room, pieces
 from creditguard.llm.storage import share_package
 from creditguard.sources.tables import read_table
 
@@ -248,6 +248,7 @@ def label_languages(docs: DataFrame, field: LanguageField) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(field)  # a fixed number of features
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
         labeller = WordLabeller(shared.value)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *_found(labeller, batch["text"].to_pylist())],
@@ -266,6 +267,7 @@ def with_languages(docs: DataFrame, field: LanguageField) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(field)  # a fixed number of features
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
         labeller = WordLabeller(shared.value)
         for batch in batches:
             found, _ = _found(labeller, batch["text"].to_pylist())

@@ -20,7 +20,6 @@ not every pair, so large groups of near copies stay small in the output. Links a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,6 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditguard.llm.encoding import kept
 from creditguard.llm.storage import FILE, ROW, repeated_rows, share_package, with_places
 from creditguard.operators.components import components
 from creditguard.sinks.intermediate import stored
@@ -38,7 +38,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 GROUP_TEXTS = 128
 SLICE_TEXTS = 1024
-BATCH_SHINGLES = 2_000_000
+BATCH_SHINGLES = 1_000_000
 RANGE_SHINGLES = 2_000_000
 COMMON_TEXTS = 20_000
 MOST_COMMON = 200_000
@@ -54,17 +54,12 @@ class WordHashes(dict):
         return found
 
 
-@lru_cache(maxsize=1)
-def _word_hashes() -> WordHashes:
-    return WordHashes()
-
-
 def shingles(text: str | None, width: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct runs of ``width`` words; of all words if there are
     fewer. Words end at ASCII white space, and A to Z count as lower case."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    known = _word_hashes()
-    if len(known) > 500_000:
+    known = kept(WordHashes)
+    if len(known) > 250_000:
         known.clear()
     hashes = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
     width = min(width, len(words))
@@ -127,13 +122,13 @@ def _measured(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
                 seen.add(sets[-1])
                 texts.append(own)
                 total += len(own)
+            if total >= BATCH_SHINGLES:
+                yield shared()
+                seen, texts, total = set(), [], 0
         none = pa.nulls(len(sizes), pa.int64())
         yield pa.RecordBatch.from_arrays(
             [*[batch[field.name] for field in fields], pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), none, none],
             [*[field.name for field in fields], "n_shingles", "set_id", "token", "uses"])
-        if total >= BATCH_SHINGLES:
-            yield shared()
-            seen, texts, total = set(), [], 0
     if texts:
         yield shared()
 

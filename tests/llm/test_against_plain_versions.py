@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from creditguard.llm import mixing, personal_data
+from creditguard.llm import encoding, mixing, personal_data, similar_documents
 from creditguard.llm.language import LanguageField
 
 PATTERNS = {
@@ -90,3 +90,10 @@ def test_word_labels_equal_a_sum_over_all_sequences():
         steps += pairs / total
     found, expected_steps = field.label(evidence)
     assert np.allclose(found, labels) and np.allclose(expected_steps, steps)
+
+
+def test_a_worker_keeps_the_tables_of_one_operator():
+    first = encoding.kept(dict)
+    assert encoding.kept(dict) is first
+    assert encoding.kept(similar_documents.WordHashes) is encoding.kept(similar_documents.WordHashes)
+    assert encoding.kept(dict) is not first
