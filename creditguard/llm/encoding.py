@@ -52,10 +52,11 @@ class TextEncoder(dict):
     As a dictionary it maps a word to the ids of a space and that word. Where a text
     has single spaces only, each space starts a new token, so the ids of its words
     joined together are the ids of the text; other texts go to the tokenizer whole.
-    It keeps the last ``remembered`` new words and those before them, so frequent words stay.
+    It keeps the last ``remembered`` new words and those before them, so frequent words stay, and
+    no word twice: these tables are most of what a Python worker holds.
     """
 
-    def __init__(self, path: str | None = None, remembered: int = 500_000):
+    def __init__(self, path: str | None = None, remembered: int = 250_000):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -79,19 +80,30 @@ class TextEncoder(dict):
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _encode_letters(self, letters: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+
     def _encode_part(self, part: str) -> bytes:
-        letters = part.encode("utf-8").decode("latin-1").translate(self.characters)
-        ids = self.parts[part] = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        return self._encode_letters(part.encode("utf-8").decode("latin-1").translate(self.characters))
+
+    def _encode_later_part(self, part: str) -> bytes:
+        ids = self.parts[part] = self._encode_part(part)
         return ids
 
     def __missing__(self, word: str) -> bytes:
-        text, known = f" {word}", self.parts
-        if word in self.older:
-            ids = self.older[word]
-        elif _PLAIN_WORD.fullmatch(word):
-            ids = b"".join([known.get(part) or self._encode_part(part) for part in _PLAIN_PART.findall(text)])
-        else:
-            ids = self._encode(text)
+        ids = self.older.pop(word, None)
+        if ids is None:
+            if word.isascii() and word.isalpha():
+                ids = self._encode_letters(self.characters[32] + word)
+            elif _PLAIN_WORD.fullmatch(word):
+                first, *later = _PLAIN_PART.findall(f" {word}")
+                if later:
+                    known = self.parts
+                    ids = self[first[1:]] + b"".join([known.get(part) or self._encode_later_part(part) for part in later])
+                else:
+                    ids = self._encode_part(first)
+            else:
+                ids = self._encode(f" {word}")
         self[word] = ids
         return ids
 

@@ -23,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditguard.llm.encoding import text_encoder
-from creditguard.llm.storage import share_package
+from creditguard.llm.encoding import make_room, text_encoder
+from creditguard.llm.storage import share_package, small_batches
 from creditguard.sinks.intermediate import stored
 from creditguard.sources.tables import read_table
 
@@ -60,6 +60,7 @@ def _encode_queue(docs: DataFrame, tokenizer_path: str | None, end_id: int) -> D
 
 def _cut(batches: Iterator[pa.RecordBatch], id_type: str, sequence_tokens: int) -> Iterator[pa.RecordBatch]:
     """The pieces of each document, cut where its place in the stream crosses a sequence."""
+    make_room()
     names = ["doc_id", "source", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     for batch in batches:
         for rows in (batch.slice(k, 1000) for k in range(0, len(batch), 1000)):
@@ -97,8 +98,9 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, weights: Mapping[st
     """
     share_package(docs.sparkSession)
     queue = F.when(F.col("source").isNull(), "").otherwise(F.concat(F.lit("="), F.col("source").cast("string")))
-    encoded = stored(_encode_queue(docs.select("doc_id", "text", queue.alias("queue")), tokenizer_path, end_id),
-                     "encoded-documents")
+    with small_batches(docs.sparkSession):
+        encoded = stored(_encode_queue(docs.select("doc_id", "text", queue.alias("queue")), tokenizer_path, end_id),
+                         "encoded-documents")
 
     # Where each partition's share of a queue begins, and how much a source is served per round.
     parts = encoded.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("part_tokens"))

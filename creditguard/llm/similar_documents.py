@@ -28,8 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditguard.llm.encoding import kept
-from creditguard.llm.storage import FILE, ROW, repeated_rows, share_package, with_places
+from creditguard.llm.encoding import kept, make_room
+from creditguard.llm.storage import FILE, ROW, repeated_rows, share_package, small_batches, with_places
 from creditguard.operators.components import components
 from creditguard.sinks.intermediate import stored
 from creditguard.sources.tables import read_table
@@ -178,6 +178,7 @@ def _by_range(batches: Iterator[pa.RecordBatch], width: int, ranges: int, common
 def _shared_shingles(rows: pd.DataFrame, ranges: int) -> pd.DataFrame:
     """The shingles of one range that several texts have, with their number, by part of the sets. Common
     shingles have no number; all count as equally frequent, more than any other."""
+    make_room()
     sets, sizes, tokens = _unpack(rows, "tokens")
     order = np.lexsort((sets, tokens))
     sets, sizes, tokens = sets[order], sizes[order], tokens[order]
@@ -269,7 +270,8 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     measured = texts.mapInArrow(lambda batches: _measured(batches, width), schema)
     if places:
         measured = measured.withColumnRenamed("doc_id", "given_id").withColumn("doc_id", F.monotonically_increasing_id())
-    measured = stored(measured, "shingle-sets")
+    with small_batches(spark):
+        measured = stored(measured, "shingle-sets")
     counted = measured.where("token is not null")
     measured = measured.where("token is null").drop("token", "uses")
     total = measured.agg(F.sum("n_shingles")).first()[0] or 0
@@ -282,7 +284,8 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     shared = by_range.groupBy("range").applyInPandas(lambda rows: _shared_shingles(rows, ranges), f"part long, {packed}, uses binary")
     sets = shared.groupBy("part").applyInPandas(
         lambda rows: _candidates(rows, percent), "set_id long, size long, tokens binary, rarest array<long>, least long")
-    sets = stored(sets, "candidate-sets")
+    with small_batches(spark):
+        sets = stored(sets, "candidate-sets")
 
     # Groups of similar texts; those with the same smallest shingle are dealt to several if many.
     counts = sets.groupBy("least").agg(F.ceil(F.count("*") / GROUP_TEXTS).alias("groups"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -15,6 +17,7 @@ from creditguard.sinks.intermediate import stored
 
 FILE, ROW = "file of the row", "row of the file"
 BLOCK = "block of rows"
+BATCH_ROWS = 1000
 
 _shared_with: dict[str, str] = {}
 
@@ -51,6 +54,23 @@ def repeated_rows(placed: DataFrame, times: DataFrame, most: int) -> DataFrame:
     return found.select(*[F.col(f"`{name}`") for name in names], F.explode(F.array_repeat(F.lit(0), count)).alias(BLOCK)).drop(BLOCK)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> Iterator[None]:
+    """Jobs that run inside the ``with`` block hand texts to Python workers ``rows`` at a time at most.
+
+    An executor holds the batch of each running task several times over, outside the heap and in
+    the worker. With Spark's default of 10,000 texts that is a few hundred megabytes.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    if not 0 < int(before) <= rows:
+        spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def share_package(spark: SparkSession) -> None:
     """Send this package to the session's Python workers, once for each application.
 
